@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigflow.operators import features as feat
+from rigflow.operators import merge
 from rigflow.operators import signals as sig
-from rigflow.session import join_path, run_dir
+from rigflow.session import join_path, list_names, run_dir, write_text
 from rigflow.sources import feature_folders as ff
 from rigflow.sources import tables
 
@@ -164,3 +165,51 @@ def covariance_phases(spark: SparkSession, tables_dir: str, table=None, out=None
         F.col("experiment_id").cast("bigint"), F.col("phase_delta").cast("double")
     ).write.mode("append").parquet(target)
     return staged
+
+
+def merge_signal_files(
+    spark: SparkSession,
+    tables_dir: str,
+    table=None,
+    batch_days: int = 14,
+    max_batches=None,
+) -> DataFrame:
+    """Upsert the listed files into a stored signals table, batch by batch in arrival order.
+
+    Files are grouped into batches of ``batch_days`` days of arrival.  Each
+    applied batch is written as a new version of the table under ``table``
+    followed by a commit marker naming the batch; a rerun resumes after the
+    last committed batch, so a stopped job loses nothing and a repeated run
+    changes nothing.  ``max_batches`` stops after that many new batches.
+    Returns the current table.
+    """
+    root = table or run_dir(spark, "merge_signal_files")
+    files = tables.signal_files(spark, tables_dir)
+    period = batch_days * 86400
+    batch_no = F.floor(F.unix_seconds("arrived_at") / F.lit(period)).cast("bigint")
+    files = files.withColumn("batch_no", batch_no)
+    # One number per batch period: a bounded list that drives the upsert cadence.
+    batches = [r["batch_no"] for r in files.select("batch_no").distinct().orderBy("batch_no").collect()]
+    commits = join_path(root, "_commits")
+    done = [int(n) for n in list_names(spark, commits)]
+    last = max(done) if done else None
+    current = spark.read.parquet(join_path(root, f"v={last:012d}")) if last is not None else None
+    applied = 0
+    for b in batches:
+        if last is not None and b <= last:
+            continue
+        if max_batches is not None and applied >= max_batches:
+            break
+        winners = merge.batch_winners(files.where(F.col("batch_no") == b).drop("batch_no"))
+        version = join_path(root, f"v={b:012d}")
+        merge.upsert(current, winners).write.mode("overwrite").parquet(version)
+        write_text(spark, join_path(commits, f"{b:012d}"), version)
+        current = spark.read.parquet(version)
+        applied += 1
+    if current is None:
+        return spark.createDataFrame(
+            [],
+            "experiment_id bigint, channel string, path string, arrived_at timestamp, "
+            "samples array<double>",
+        )
+    return current
