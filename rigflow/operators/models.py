@@ -105,6 +105,68 @@ def moment_matrix(df: DataFrame, features_col: str = "features", weight_col=None
     return m
 
 
+def centred_moments(df: DataFrame, features_col: str = "features", label_col: str = "label"):
+    """Means, population covariances and label variance of the rows, in two passes.
+
+    Both passes are single aggregations on the executors; the second centres
+    on the means of the first, which keeps the sums well conditioned.
+    Returns (n, x_mean, y_mean, Cxx, cxy, var_y) as NumPy values.
+    """
+    arr = vector_to_array(F.col(features_col))
+    p = len(FEATURES)
+    first = df.agg(
+        F.count("*").alias("n"),
+        F.avg(label_col).alias("ym"),
+        *[F.avg(arr[j]).alias(f"x{j}") for j in range(p)],
+    ).collect()[0]
+    n = int(first["n"])
+    if n == 0:
+        return 0, None, None, None, None, None
+    xm = np.array([first[f"x{j}"] for j in range(p)], dtype=float)
+    ym = float(first["ym"])
+    dx = [arr[j] - F.lit(float(xm[j])) for j in range(p)]
+    dy = F.col(label_col) - F.lit(ym)
+    sums = [F.avg(dx[i] * dx[j]).alias(f"c{i}_{j}") for i in range(p) for j in range(i, p)]
+    sums += [F.avg(dx[j] * dy).alias(f"cy{j}") for j in range(p)] + [F.avg(dy * dy).alias("vy")]
+    second = df.agg(*sums).collect()[0]
+    cxx = np.zeros((p, p))
+    for i in range(p):
+        for j in range(i, p):
+            cxx[i, j] = cxx[j, i] = second[f"c{i}_{j}"]
+    cxy = np.array([second[f"cy{j}"] for j in range(p)], dtype=float)
+    return n, xm, ym, cxx, cxy, float(second["vy"])
+
+
+def lasso_exact(df: DataFrame, reg: float = 0.01, tol: float = 1e-12, max_sweeps: int = 1_000_000):
+    """Lasso iterated to convergence by coordinate descent on the moment matrix.
+
+    Minimises (1/2n) sum (y - b0 - x.b)^2 + reg * sy * sum_j s_j |b_j|, with s_j
+    and sy the population standard deviations of feature j and of the label.
+    Only the p-by-p moments reach the driver.  Returns (intercept, coefficients).
+    """
+    n, xm, ym, cxx, cxy, vy = centred_moments(df)
+    if n == 0:
+        return None, None
+    p = len(cxy)
+    s = np.sqrt(np.clip(np.diag(cxx), 0.0, None))
+    sy = np.sqrt(max(vy, 0.0))
+    b = np.zeros(p)
+    for _ in range(max_sweeps):
+        moved = 0.0
+        for j in range(p):
+            if cxx[j, j] <= 0.0:
+                new = 0.0
+            else:
+                rho = cxy[j] - cxx[j] @ b + cxx[j, j] * b[j]
+                thr = reg * sy * s[j]
+                new = np.sign(rho) * max(abs(rho) - thr, 0.0) / cxx[j, j]
+            moved = max(moved, abs(new - b[j]))
+            b[j] = new
+        if moved <= tol:
+            break
+    return float(ym - xm @ b), b
+
+
 def is_full_rank(m: np.ndarray) -> bool:
     if not np.all(np.isfinite(m)) or m[0, 0] == 0:
         return False

@@ -92,10 +92,10 @@ def lasso_fit(spark: SparkSession, tables_dir: str, out=None) -> DataFrame:
 
 
 def lasso_converged(spark: SparkSession, tables_dir: str, out=None) -> DataFrame:
-    """Lasso coefficients iterated to convergence."""
+    """Lasso coefficients iterated to convergence (exact coordinate descent on the moments)."""
     data = _scaled(spark, tables_dir, out or run_dir(spark, "lasso_converged"))
-    model = mdl.fit_lasso(data.where("is_train"), max_iter=1000, tol=1e-15)
-    return mdl.coefficient_rows(spark, model.intercept, model.coefficients.toArray())
+    intercept, coefficients = mdl.lasso_exact(data.where("is_train"))
+    return mdl.coefficient_rows(spark, intercept, coefficients)
 
 
 def decision_tree_fit(spark: SparkSession, tables_dir: str, out=None, max_depth: int = 5) -> DataFrame:
