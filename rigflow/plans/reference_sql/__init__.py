@@ -24,7 +24,9 @@ _PREFIX = {
     "labelled_signal_lengths": "_recordings",
     "incomplete_experiments": "_recordings",
     "first_labelled_experiments": "_recordings",
+    "ingest_signal_files": "_recordings",
     "log_channel_means": "_positions",
+    "sample_log_signals": "_positions",
     "log_covariance_phases": "_positions",
 }
 
