@@ -18,6 +18,12 @@ from rigflow.sources import tables
 
 TREE_DEPTHS = (3, 4, 5)
 
+# Scored test rows as written, partitioned by model.
+PREDICTIONS_DDL = (
+    "experiment_id bigint, features array<double>, label double, prediction double, "
+    "variance double, link_prediction double, model string"
+)
+
 
 def _stage(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
@@ -67,7 +73,8 @@ def flow_regression(spark: SparkSession, tables_dir: str, out=None) -> DataFrame
         scored = part if scored is None else scored.unionByName(part)
     pred_path = join_path(base, "predictions")
     scored.write.partitionBy("model").parquet(pred_path)
-    report = mdl.error_metrics(spark.read.parquet(pred_path))
+    # The schema is declared so that an empty test split still reads back.
+    report = mdl.error_metrics(spark.read.schema(PREDICTIONS_DDL).parquet(pred_path))
     return _stage(report, join_path(base, "report"))
 
 
