@@ -176,3 +176,32 @@ def test_unified_signals_and_experiment_features(spark, data_dir):
     files_part = {r["experiment_id"] for r in feats.where("source = 'file'").collect()}
     phases = {r["experiment_id"] for r in file_jobs.phase_differences(spark, d).collect()}
     assert files_part <= phases
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_logger_features_match_numpy(spark, data_dir, folder):
+    d = f"{data_dir}/{folder}"
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW sample_log AS SELECT * FROM read_parquet('{d}/sample_log.parquet')")
+    arrays = {}
+    for eid, ch, _, _, _, samples, valid in con.sql(reference_sql("sample_log_signals")).fetchall():
+        arrays[(eid, ch)] = np.array(samples, dtype=float) if valid else None
+    got = {r["experiment_id"]: r for r in log_jobs.experiment_features(spark, d).where("source = 'log'").collect()}
+    complete = {e for e, _ in arrays if all((e, f"Sensor{k}") in arrays for k in range(1, 5))}
+    assert set(got) == complete
+    for eid in complete:
+        p1, p2, x, y = (arrays[(eid, f"Sensor{k}")] for k in range(1, 5))
+        r = got[eid]
+        for value, sig in ((r["p1"], p1), (r["p2"], p2)):
+            assert (value is None) if sig is None else math.isclose(value, sig.mean(), rel_tol=1e-9)
+        for value, sig in ((r["c1"], x), (r["c2"], y)):
+            assert (value is None) if sig is None else math.isclose(value, np.abs(np.fft.fft(sig)).max(), rel_tol=1e-9)
+        usable = (
+            x is not None and y is not None and len(x) == len(y) and len(x) >= 2
+            and x.min() != x.max() and y.min() != y.max()
+        )
+        if not usable:
+            assert r["phase_difference"] is None
+        else:
+            c = np.corrcoef(x, y)[0, 1]
+            assert math.isclose(r["phase_difference"], math.acos(max(-1.0, min(1.0, c))), abs_tol=1e-7)
