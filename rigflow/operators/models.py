@@ -3,7 +3,7 @@
 The models see the five features p1, p2, c1, c2, phase_difference, each divided
 by its sample standard deviation over all training-table rows (no centring),
 and a seeded hold-out split on the experiment key.  Fits use MLlib; only model
-parameters and p-by-p moment matrices ever reach the driver.
+parameters and p-by-p moment matrices ever reach the Spark driver.
 """
 
 from __future__ import annotations
@@ -88,7 +88,7 @@ def with_split(df: DataFrame) -> DataFrame:
 def moment_matrix(df: DataFrame, features_col: str = "features", weight_col=None) -> np.ndarray:
     """X'WX with a leading column of ones, aggregated on the executors.
 
-    A p-by-p matrix (here 6 by 6) is all that reaches the driver; it decides
+    A p-by-p matrix (here 6 by 6) is all that reaches the Spark driver; it decides
     whether a least-squares minimiser is unique.
     """
     arr = vector_to_array(F.col(features_col))
@@ -142,7 +142,7 @@ def lasso_exact(df: DataFrame, reg: float = 0.01, tol: float = 1e-12, max_sweeps
 
     Minimises (1/2n) sum (y - b0 - x.b)^2 + reg * sy * sum_j s_j |b_j|, with s_j
     and sy the population standard deviations of feature j and of the label.
-    Only the p-by-p moments reach the driver.  Returns (intercept, coefficients).
+    Only the p-by-p moments reach the Spark driver.  Returns (intercept, coefficients).
     """
     n, xm, ym, cxx, cxy, vy = centred_moments(df)
     if n == 0:
