@@ -29,7 +29,7 @@ from rigflow.llm.words import text_chunks, with_text_columns
 #: Characters of the property White_Space.
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 #: Merged pieces that a worker keeps.
-CACHE_PIECES = 500_000
+CACHE_PIECES = 200_000
 #: Pieces of up to so many bytes are merged without a heap.
 SHORT_PIECE = 200
 
@@ -241,16 +241,20 @@ def read_ranks(lines: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines())}
 
 
+def _shipped_ranks(name: str) -> dict[bytes, int]:
+    with open(SparkFiles.get(name), "rb") as file:
+        return read_ranks(file.read())
+
+
 @lru_cache(2)
 def _worker_merger(name: str) -> Merger:
-    with open(SparkFiles.get(name), "rb") as file:
-        return Merger(read_ranks(file.read()))
+    return Merger(_shipped_ranks(name))
 
 
 @lru_cache(2)
 def _worker_tokens(name: str) -> tuple[np.ndarray, np.ndarray]:
     """All tokens' bytes in one array, and where each token begins."""
-    ranks = _worker_merger(name).ranks
+    ranks = _shipped_ranks(name)
     tokens = [b""] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
         tokens[rank] = token

@@ -19,6 +19,9 @@ from pyspark.sql.types import StructType
 #: Bytes of text handled at once inside a task; bounds the temporary arrays.
 CHUNK_BYTES = 2_000_000
 
+#: Rows that a map over texts handles at once.
+MAP_ROWS = 1000
+
 _RNG = np.random.default_rng(20240229)
 _ODD = _RNG.integers(1 << 62, 1 << 63, dtype=np.uint64) | np.uint64(1)
 _ODD_INVERSE = np.uint64(pow(int(_ODD), -1, 1 << 64))
@@ -145,7 +148,7 @@ def with_text_columns(
         schema = schema.add(name, StructType.fromDDL(f"c {kind}")[0].dataType)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(row, MAP_ROWS) for whole in batches for row in range(0, len(whole), MAP_ROWS)):
             made = compute(batch)
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in kept), *(made[c] for c in types)], [*kept, *types])
