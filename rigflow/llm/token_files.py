@@ -18,6 +18,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +34,9 @@ BLOCK_IDS = 500_000
 #: Suffix of a word's last token.
 WORD_END = "</w>"
 #: Distinct words whose ids a worker keeps.
-CACHE_WORDS = 500_000
+CACHE_WORDS = 1_000_000
 
-# a single stop or comma between a letter and white space, which is a token of its own
-_STOP = re.compile(r"(?<=[^\W\d_])([.,])[ \n]")
+_RUNS = re.compile(r"[^\W\d_]+|[\W\d_]+")
 
 
 def pack(ids: np.ndarray) -> np.ndarray:
@@ -47,8 +47,14 @@ def pack(ids: np.ndarray) -> np.ndarray:
         return np.zeros(0, np.uint64)
     width = np.frexp(ids.astype(float))[1].astype(np.uint8)
     selectors = np.full(n, ESCAPE, np.uint8)
-    start, widest = np.arange(n), np.zeros(n, np.uint8)
-    for count in range(1, int(COUNTS[0]) + 1):
+    widest = width
+    for count in range(1, min(n, 3) + 1):
+        widest = np.maximum(widest[: n - count + 1], width[count - 1 :])
+        selectors[: len(widest)][widest <= 60 // count] = np.flatnonzero(COUNTS == count)[0]
+    # few ids fit in larger numbers, so from here on only the places where they do are followed
+    start = np.flatnonzero(widest <= 15)
+    widest = widest[start]
+    for count in range(4, int(COUNTS[0]) + 1):
         if start.size and start[-1] + count > n:
             start, widest = start[start + count <= n], widest[start + count <= n]
         widest = np.maximum(widest, width[start + count - 1])
@@ -117,6 +123,12 @@ class WordEncoder(dict):
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
 
     def _add(self, words: set[str]) -> None:
+        """Encode new words by way of their runs of letters and of other characters."""
+        runs = {w: _RUNS.findall(w) for w in words if not w.isalpha() and "'" not in w and is_normalized("NFC", w)}
+        self._encode(words.difference(runs).union(chain.from_iterable(runs.values())).difference(self))
+        self.update((w, b"".join(map(self.__getitem__, parts))) for w, parts in runs.items())
+
+    def _encode(self, words: set[str]) -> None:
         """Encode all-letter words in one go, and cut their ids after each last token; others one by one."""
         plain = [w for w in words if w.isalpha()]
         ids = np.array(self.tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, "<u4")
@@ -131,9 +143,7 @@ class WordEncoder(dict):
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, without special tokens."""
-        split = [
-            _STOP.sub(r" \1 ", text.encode().lower().decode()).split(" ") for text in texts
-        ]
+        split = [text.encode().lower().decode().replace("\n", " ").split(" ") for text in texts]
         new = set(chain.from_iterable(split)).difference(self)
         if len(self) + len(new) > CACHE_WORDS:
             self.clear()
