@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from rigflow.llm.words import ALPHANUMERIC, split_words, text_chunks, with_text_columns
 
 #: Labelled documents of each kind that the model may learn from.
-TRAIN_TOXIC, TRAIN_CLEAN = 1000, 2000
+TRAIN_TOXIC, TRAIN_CLEAN = 900, 1500
 SEGMENT_WORDS = 32
 NGRAM_BYTES = range(3, 7)
 BUCKET_BITS = 18
@@ -34,6 +34,8 @@ DIMENSIONS = 8
 LEAST_TEXTS = 10
 EPOCHS = 40
 STEP, FLOOR = 0.5, 0.3
+#: Bytes of training text whose n-grams are formed at once.
+TRAIN_CHUNK = 400_000
 SEED = 7
 
 _FOLD = np.where(ALPHANUMERIC, np.arange(256), 0x20).astype(np.uint8)
@@ -110,7 +112,7 @@ def train(texts: pa.Array, toxic: np.ndarray, toxic_share: float) -> Model:
     the sample's documents are weighted to match it.
     """
     buckets, per_text = [], []
-    for _, data, offsets in text_chunks(texts):
+    for _, data, offsets in text_chunks(texts, TRAIN_CHUNK):
         segments = _segments(data, offsets)
         grams = _ngrams(data)
         inside = np.stack([i for _, i in grams], 1)
@@ -128,13 +130,14 @@ def train(texts: pa.Array, toxic: np.ndarray, toxic_share: float) -> Model:
     counts, toxic = counts[filled], toxic[filled]
     first = np.concatenate([[0], np.cumsum(counts)[:-1]])
     everything = np.concatenate(buckets)
+    del buckets
     held = np.zeros(1 << BUCKET_BITS, np.int32)
     for text in np.split(everything, np.cumsum(sizes)[first[1:] - 1]):
         held[np.unique(text)] += 1
     common = held >= LEAST_TEXTS
-    number = np.cumsum(common) - 1
+    number = np.cumsum(common, dtype=np.int32) - np.int32(1)
     total, known = int(common.sum()), common[everything]
-    everything = number[everything[known]].astype(np.int32)
+    everything = number[everything[known]]
     ends = np.concatenate([[0], np.cumsum(known)])[np.concatenate([[0], np.cumsum(sizes)])]
     rng = np.random.default_rng(SEED)
     embedding = rng.normal(0, 0.1, (DIMENSIONS, total)).astype(np.float32)
@@ -173,7 +176,7 @@ def train(texts: pa.Array, toxic: np.ndarray, toxic_share: float) -> Model:
 def fit(documents: DataFrame, labels: DataFrame) -> Model:
     """Train on the texts of ``documents`` (doc_id, text) that ``labels`` (doc_id, toxic) marks with 0 or 1.
 
-    At most 1,000 toxic and 2,000 clean documents are used, chosen by the hash
+    At most 900 toxic and 1,500 clean documents are used, chosen by the hash
     of their ids.  Without labels of both kinds every text gets the same score.
     """
     labels = labels.select("doc_id", "toxic").where("toxic in (0, 1) and doc_id is not null")
