@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rigflow.llm.storage import saved
-from rigflow.llm.words import with_text_columns
+from rigflow.llm.words import small_batches, with_text_columns
 
 MIN_CODE_POINTS = 40
 MIN_DOCUMENTS = 5
@@ -105,7 +105,7 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     repeated = documents.sparkSession.sparkContext.broadcast(_repeated_lines_filter(documents, bits))
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             owners, found = [], []
             for row, keys in enumerate(_document_keys(batch.column("text"))):
                 owners += [row] * len(keys)

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from rigflow.llm.components import connected_components
 from rigflow.llm.storage import saved
-from rigflow.llm.words import NON_SPACE, mix, split_words, text_chunks, window_hashes
+from rigflow.llm.words import NON_SPACE, mix, small_batches, split_words, text_chunks, window_hashes
 
 SHINGLE_WORDS = 5
 #: Documents are linked if 100 * shared shingles >= PERCENT * shingles of both together.
@@ -57,7 +57,7 @@ def _set_hash(shingles: np.ndarray) -> int:
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         sizes, hashes, signatures = [], [], []
         for shingles in _shingle_sets(batch.column(1)):
             sizes.append(len(shingles))
@@ -152,7 +152,7 @@ def _near_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         sets = [s.tobytes() if len(s) and _set_hash(s) == h else None
                 for s, h in zip(_shingle_sets(batch.column("text")), batch.column("set_hash").to_pylist())]
         out = pa.RecordBatch.from_arrays(

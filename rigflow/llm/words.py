@@ -134,6 +134,13 @@ def window_hashes(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(full[keep]), first
 
 
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most MAP_ROWS, which bounds what a task holds at once."""
+    for batch in batches:
+        for row in range(0, len(batch), MAP_ROWS):
+            yield batch.slice(row, MAP_ROWS)
+
+
 def with_text_columns(
     documents: DataFrame, compute: Callable[[pa.RecordBatch], dict[str, pa.Array]], **types: str
 ) -> DataFrame:
@@ -148,7 +155,7 @@ def with_text_columns(
         schema = schema.add(name, StructType.fromDDL(f"c {kind}")[0].dataType)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole.slice(row, MAP_ROWS) for whole in batches for row in range(0, len(whole), MAP_ROWS)):
+        for batch in small_batches(batches):
             made = compute(batch)
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in kept), *(made[c] for c in types)], [*kept, *types])
@@ -156,5 +163,5 @@ def with_text_columns(
     return documents.mapInArrow(run, schema)
 
 
-__all__ = ["ALPHANUMERIC", "CHUNK_BYTES", "NON_SPACE", "Words", "mix", "split_words", "text_chunks",
+__all__ = ["ALPHANUMERIC", "CHUNK_BYTES", "NON_SPACE", "Words", "mix", "small_batches", "split_words", "text_chunks",
            "window_hashes", "with_text_columns"]
