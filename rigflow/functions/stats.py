@@ -62,6 +62,14 @@ def is_constant(samples: Column) -> Column:
     return F.array_min(samples) == F.array_max(samples)
 
 
+def _scaled(x: Column) -> Column:
+    """The signal divided by the power of two next to its largest magnitude, which is exact."""
+    largest = F.greatest(F.abs(F.array_min(x)), F.abs(F.array_max(x)))
+    scale = F.pow(F.lit(2.0), F.floor(F.log2(largest)))
+    # the scale is the element of an array of its own, so that it is computed once and not per sample
+    return F.transform(F.array(scale), lambda s: F.transform(x, lambda v: v / s))[0]
+
+
 def correlation(x: Column, y: Column) -> Column:
     """Pearson correlation at lag 0 of two valid signals, within [-1, 1].
 
@@ -74,8 +82,8 @@ def correlation(x: Column, y: Column) -> Column:
     # Rounding can push |r| a hair above 1; clamp inside the finish function,
     # where r is never NULL, so the sums are evaluated once.
     r = _centred_sums(
-        x,
-        y,
+        _scaled(x),
+        _scaled(y),
         lambda sxy, sxx, syy, n: F.least(
             F.greatest(sxy / F.sqrt(sxx * syy), F.lit(-1.0)), F.lit(1.0)
         ),

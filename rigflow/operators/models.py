@@ -164,13 +164,17 @@ def lasso_exact(df: DataFrame, reg: float = 0.01, tol: float = 1e-12, max_sweeps
             b[j] = new
         if moved <= tol:
             break
+    else:
+        raise ArithmeticError(f"the lasso still moved by {moved} after {max_sweeps} sweeps")
     return float(ym - xm @ b), b
 
 
 def is_full_rank(m: np.ndarray) -> bool:
-    if not np.all(np.isfinite(m)) or m[0, 0] == 0:
+    """Whether a moment matrix has an inverse, whatever the units of its columns."""
+    if not np.all(np.isfinite(m)) or np.any(np.diag(m) <= 0):
         return False
-    return int(np.linalg.matrix_rank(m)) == m.shape[0]
+    scale = np.sqrt(np.diag(m))
+    return int(np.linalg.matrix_rank(m / np.outer(scale, scale))) == m.shape[0]
 
 
 def coefficient_rows(spark: SparkSession, intercept, coefficients) -> DataFrame:

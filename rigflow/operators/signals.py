@@ -51,7 +51,7 @@ def signals_table(files: DataFrame, strict: bool = False) -> DataFrame:
     return grouped.select(
         "experiment_id",
         "channel",
-        F.size(samples).cast("int").alias("n_samples"),
+        F.when(samples.isNotNull(), F.size(samples)).cast("int").alias("n_samples"),
         samples.alias("samples"),
     ).withColumn("valid", is_valid_signal(F.col("samples")))
 
@@ -214,7 +214,8 @@ def covariance_phases(files: DataFrame, labels: DataFrame) -> DataFrame:
     )
     with_cov = both.select(
         "experiment_id",
-        F.least(F.size("x"), F.size("y")).cast("bigint").alias("n"),
+        F.when(F.col("x").isNotNull() & F.col("y").isNotNull(), F.least(F.size("x"), F.size("y")))
+        .cast("bigint").alias("n"),
         F.when(
             F.col("x_valid") & F.col("y_valid"), aligned_covariance(F.col("x"), F.col("y"))
         ).alias("covariance"),

@@ -167,45 +167,43 @@ def covariance_phases(spark: SparkSession, tables_dir: str, table=None, out=None
     return staged
 
 
-def merge_signal_files(
-    spark: SparkSession,
-    tables_dir: str,
-    table=None,
-    batch_days: int = 14,
-    max_batches=None,
-) -> DataFrame:
+def merge_signal_files(spark: SparkSession, tables_dir: str, table=None, batch_days: int = 14) -> DataFrame:
     """Upsert the listed files into a stored signals table, batch by batch in arrival order.
 
-    Files are grouped into batches of ``batch_days`` days of arrival.  Each
-    applied batch is written as a new version of the table under ``table``
-    followed by a commit marker naming the batch; a rerun resumes after the
-    last committed batch, so a stopped job loses nothing and a repeated run
-    changes nothing.  ``max_batches`` stops after that many new batches.
+    The table remembers every (path, arrived_at) it has applied, and a run
+    applies all others, whenever they arrived and however earlier runs were
+    batched.  New files are taken in batches of ``batch_days`` days of arrival.
+    Each batch is written as a new version under ``table``, followed by a commit
+    marker; a stopped job loses nothing and a repeated run changes nothing.
     Returns the current table.
     """
     root = table or run_dir(spark, "merge_signal_files")
     files = tables.signal_files(spark, tables_dir)
-    period = batch_days * 86400
-    batch_no = F.floor(F.unix_seconds("arrived_at") / F.lit(period)).cast("bigint")
-    files = files.withColumn("batch_no", batch_no)
-    # One number per batch period: a bounded list that drives the upsert cadence.
-    batches = [r["batch_no"] for r in files.select("batch_no").distinct().orderBy("batch_no").collect()]
     commits = join_path(root, "_commits")
-    done = [int(n) for n in list_names(spark, commits)]
-    last = max(done) if done else None
-    current = spark.read.parquet(join_path(root, f"v={last:012d}")) if last is not None else None
-    applied = 0
-    for b in batches:
-        if last is not None and b <= last:
-            continue
-        if max_batches is not None and applied >= max_batches:
-            break
-        winners = merge.batch_winners(files.where(F.col("batch_no") == b).drop("batch_no"))
-        version = join_path(root, f"v={b:012d}")
-        merge.upsert(current, winners).write.mode("overwrite").parquet(version)
-        write_text(spark, join_path(commits, f"{b:012d}"), version)
-        current = spark.read.parquet(version)
-        applied += 1
+    done = sorted(int(n) for n in list_names(spark, commits))
+
+    def version(n: int) -> str:
+        return join_path(root, f"v={n:012d}")
+
+    current = spark.read.parquet(join_path(version(done[-1]), "table")) if done else None
+    new = files.select("path", "arrived_at").distinct()
+    if done:
+        applied = spark.read.parquet(*(join_path(version(n), "applied") for n in done))
+        new = new.join(applied, ["path", "arrived_at"], "left_anti")
+    period = F.floor(F.unix_seconds("arrived_at") / F.lit(batch_days * 86400)).cast("bigint")
+    # Fixed before the first batch is applied: one row per new file, without its body.
+    listing = join_path(run_dir(spark, "merge_listing"), "new")
+    new.withColumn("period", period).write.parquet(listing)
+    new = spark.read.parquet(listing)
+    spans = new.groupBy("period").agg(F.min("arrived_at").alias("a"), F.max("arrived_at").alias("b")).orderBy("period")
+    for n, span in enumerate(spans.collect(), done[-1] + 1 if done else 0):
+        batch = new.where(F.col("period") == span["period"]).drop("period")
+        listed = files.where(F.col("arrived_at").between(span["a"], span["b"]))
+        winners = merge.batch_winners(listed.join(batch, ["path", "arrived_at"], "left_semi"))
+        merge.upsert(current, winners).write.mode("overwrite").parquet(join_path(version(n), "table"))
+        batch.write.mode("overwrite").parquet(join_path(version(n), "applied"))
+        write_text(spark, join_path(commits, f"{n:012d}"), version(n))
+        current = spark.read.parquet(join_path(version(n), "table"))
     if current is None:
         return spark.createDataFrame(
             [],

@@ -50,15 +50,6 @@ def table_path(tables_dir: str, name: str) -> str:
     return join_path(tables_dir, f"{name}.parquet")
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so the path can be used with the local file system."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """True if ``path`` exists, asked through the Hadoop file system of the session."""
     jvm = spark.sparkContext._jvm
@@ -94,7 +85,6 @@ __all__ = [
     "run_dir",
     "join_path",
     "table_path",
-    "local_path",
     "exists",
     "list_names",
     "write_text",

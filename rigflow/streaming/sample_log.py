@@ -1,83 +1,80 @@
 """Continuous ingest of the logger feed and running channel means.
 
-The feed arrives in logged_at order.  Resent rows repeat exactly, so they
-share their logged_at; a watermark on logged_at therefore bounds the
-de-duplication state without dropping genuine rows, as long as the feed is
-delivered in logged_at order within ``delay``.  Rows that are late relative to
-their sample position are ordinary rows here and are always kept.
+Resent rows repeat exactly, at any later time; rows may also arrive days late.
+Nothing is dropped for its age: each micro-batch is compared with the stored
+rows of those days of ``logged_at`` that it touches, and only rows that are not
+stored yet are added.  A micro-batch writes a folder of its own and leaves it
+out of the comparison, so running it again gives the same result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigflow.functions.tokens import is_finite
-from rigflow.schemas import SAMPLE_LOG_COLUMNS
-from rigflow.session import join_path
+from rigflow.schemas import SAMPLE_LOG_COLUMNS, SAMPLE_LOG_DDL
+from rigflow.session import exists, join_path
 
 KEY = ("experiment_id", "channel")
+STORED_DDL = f"{SAMPLE_LOG_DDL}, batch_id bigint, day date"
 
 
-def deduplicated(log: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """The feed with exact repeats removed, whenever they arrive within the watermark."""
-    return log.withWatermark("logged_at", delay).dropDuplicates(list(SAMPLE_LOG_COLUMNS))
-
-
-def channel_mean_updates(log: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Running (n_rows, n_bad, good_sum, n_good) per recording over distinct rows."""
-    rows = deduplicated(log, delay)
-    bad = ~is_finite(F.col("value"))
-    return rows.groupBy(*KEY).agg(
-        F.count("*").alias("n_rows"),
-        F.sum(F.when(bad, 1).otherwise(0)).cast("bigint").alias("n_bad"),
-        F.sum(F.when(~bad, F.col("value"))).alias("good_sum"),
-        F.sum(F.when(~bad, 1).otherwise(0)).cast("bigint").alias("n_good"),
-    )
-
-
-def start_sample_log_ingest(log: DataFrame, output_path: str, checkpoint_path: str, delay: str = "1 hour", trigger=None):
-    """Append distinct feed rows to a long-form Parquet table (exactly-once file sink)."""
-    writer = (
-        deduplicated(log, delay)
-        .select(*SAMPLE_LOG_COLUMNS)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", output_path)
-        .option("checkpointLocation", checkpoint_path)
-    )
+def stored_samples(spark: SparkSession, path: str) -> DataFrame:
+    """The distinct feed rows stored so far, with the micro-batch that brought them and their day."""
+    return spark.read.schema(STORED_DDL).parquet(path)
+
+
+def _store_new_rows(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """Write the rows of ``batch`` that no other micro-batch has stored, and return them."""
+    spark = batch.sparkSession
+    rows = batch.select(*SAMPLE_LOG_COLUMNS).distinct().withColumn("day", F.to_date("logged_at"))
+    if exists(spark, path):
+        days = [r["day"] for r in rows.select("day").distinct().collect()]
+        stored = stored_samples(spark, path).where(F.col("day").isin(days) & (F.col("batch_id") != batch_id)).alias("s")
+        same = [F.col(f"n.{c}").eqNullSafe(F.col(f"s.{c}")) for c in SAMPLE_LOG_COLUMNS]
+        rows = rows.alias("n").join(stored, same, "left_anti")
+    own = join_path(path, f"batch_id={batch_id}")
+    rows.write.mode("overwrite").partitionBy("day").parquet(own)
+    return spark.read.schema(f"{SAMPLE_LOG_DDL}, day date").parquet(own)
+
+
+def _start(log: DataFrame, write_batch, checkpoint_path: str, trigger):
+    writer = log.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_path)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def start_channel_means(log: DataFrame, table_path: str, checkpoint_path: str, delay: str = "1 hour", trigger=None):
-    """Keep running channel means; each micro-batch's updated rows go to their own folder.
+def start_sample_log_ingest(log: DataFrame, output_path: str, checkpoint_path: str, trigger=None):
+    """Append distinct feed rows to a long-form Parquet table; read it with :func:`stored_samples`."""
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        _store_new_rows(batch, batch_id, output_path)
 
-    A re-executed micro-batch overwrites its own folder, so the changelog is
-    idempotent; :func:`current_channel_means` reads the latest row per key.
+    return _start(log, write_batch, checkpoint_path, trigger)
+
+
+def start_channel_means(log: DataFrame, table_path: str, checkpoint_path: str, trigger=None):
+    """Keep running channel means of the distinct rows; read them with :func:`current_channel_means`.
+
+    Each micro-batch stores its new rows and their counts and sums per recording.
     """
-    updates = join_path(table_path, "updates")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(join_path(updates, f"batch_id={batch_id}"))
-
-    writer = (
-        channel_mean_updates(log, delay)
-        .writeStream.outputMode("update")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint_path)
-    )
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+        rows = _store_new_rows(batch, batch_id, join_path(table_path, "rows"))
+        bad = ~is_finite(F.col("value"))
+        rows.groupBy(*KEY).agg(
+            F.count("*").alias("n_rows"),
+            F.sum(F.when(bad, 1).otherwise(0)).cast("bigint").alias("n_bad"),
+            F.sum(F.when(~bad, F.col("value"))).alias("good_sum"),
+            F.sum(F.when(~bad, 1).otherwise(0)).cast("bigint").alias("n_good"),
+        ).write.mode("overwrite").parquet(join_path(table_path, "updates", f"batch_id={batch_id}"))
+
+    return _start(log, write_batch, checkpoint_path, trigger)
 
 
 def current_channel_means(spark, table_path: str) -> DataFrame:
-    """(experiment_id, channel, n_rows, n_bad, mean): the latest update of every recording."""
+    """(experiment_id, channel, n_rows, n_bad, mean) of every recording so far."""
     changes = spark.read.parquet(join_path(table_path, "updates"))
-    latest = changes.groupBy(*KEY).agg(
-        F.max_by(F.struct("n_rows", "n_bad", "good_sum", "n_good"), "batch_id").alias("s")
-    )
-    return latest.select(
-        *KEY,
-        F.col("s.n_rows").alias("n_rows"),
-        F.col("s.n_bad").alias("n_bad"),
-        F.when(F.col("s.n_good") > 0, F.col("s.good_sum") / F.col("s.n_good")).alias("mean"),
-    )
+    total = changes.groupBy(*KEY).agg(*(F.sum(c).alias(c) for c in ("n_rows", "n_bad", "good_sum", "n_good")))
+    return total.select(
+        *KEY, "n_rows", "n_bad", F.when(F.col("n_good") > 0, F.col("good_sum") / F.col("n_good")).alias("mean"))

@@ -9,6 +9,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from rigflow.functions.stats import correlation
+from rigflow.operators.models import is_full_rank
+from rigflow.schemas import SAMPLE_LOG_DDL
+from rigflow.streaming import sample_log
 from rigflow.operators import merge
 from rigflow.operators.ranking import global_row_number
 from rigflow.plans import file_jobs, label_jobs, log_jobs
@@ -151,17 +155,45 @@ def test_upsert_is_order_free_and_idempotent(spark):
     assert got[(1, "Sensor2")]["samples"] == [6.0, None]
 
 
-def test_merge_job_resumes_and_reruns(spark, data_dir, scratch):
+def test_merge_job_applies_files_that_arrive_in_a_finished_period(spark, data_dir, scratch):
     d = f"{data_dir}/sf0.01"
-    table = f"{scratch}/signals"
+    table, early = f"{scratch}/signals", f"{scratch}/early"
     cols = ["experiment_id", "channel", "path", "arrived_at"]
-    full = sorted(map(tuple, file_jobs.merge_signal_files(spark, d, batch_days=7).select(*cols).collect()))
-    partial = file_jobs.merge_signal_files(spark, d, table=table, batch_days=7, max_batches=1)
-    assert partial.count() < len(full)
-    resumed = file_jobs.merge_signal_files(spark, d, table=table, batch_days=7)
-    assert sorted(map(tuple, resumed.select(*cols).collect())) == full
-    rerun = file_jobs.merge_signal_files(spark, d, table=table, batch_days=7)
-    assert sorted(map(tuple, rerun.select(*cols).collect())) == full
+    full = sorted(map(tuple, file_jobs.merge_signal_files(spark, d).select(*cols).collect()))
+    files = spark.read.parquet(f"{d}/signal_files.parquet")
+    files.where(F.crc32(F.col("path").cast("binary")) % 3 > 0).write.parquet(f"{early}/signal_files.parquet")
+    partial = file_jobs.merge_signal_files(spark, early, table=table, batch_days=28)
+    assert 0 < partial.count() < len(full)
+    for days in (7, 14):
+        again = file_jobs.merge_signal_files(spark, d, table=table, batch_days=days)
+        assert sorted(map(tuple, again.select(*cols).collect())) == full
+
+
+def test_logger_streams_keep_late_rows_and_drop_late_repeats(spark, scratch):
+    # made-up feed: the third file brings a row that is days late and repeats of both earlier files
+    one, late, two = (1, "Sensor1", 0, 1.0, "2026-02-09 00:00:00"), (1, "Sensor1", 1, 4.0, "2026-02-02 00:00:00"), (
+        1, "Sensor1", 2, None, "2026-02-09 01:00:00")
+    for k, rows in enumerate([[one], [two, two], [one, late, two]]):
+        spark.createDataFrame(rows, "experiment_id long, channel string, sample_idx long, value double, logged_at string").withColumn(
+            "logged_at", F.col("logged_at").cast("timestamp")).write.parquet(f"{scratch}/feed/{k}")
+        feed = spark.readStream.schema(SAMPLE_LOG_DDL).parquet(f"{scratch}/feed/*/*.parquet")
+        sample_log.start_sample_log_ingest(feed, f"{scratch}/rows", f"{scratch}/c1").awaitTermination()
+        sample_log.start_channel_means(feed, f"{scratch}/means", f"{scratch}/c2").awaitTermination()
+    stored = sample_log.stored_samples(spark, f"{scratch}/rows").select("sample_idx", "value")
+    assert sorted(map(tuple, stored.collect())) == [(0, 1.0), (1, 4.0), (2, None)]
+    mean = sample_log.current_channel_means(spark, f"{scratch}/means").first()
+    assert (mean.n_rows, mean.n_bad, mean["mean"]) == (3, 1, 2.5)
+
+
+def test_correlation_and_rank_do_not_depend_on_units(spark):
+    for size in (1e-90, 1.0, 1e160):
+        x, y = ([size * v for v in values] for values in ((1.0, 2.0, 3.0, 5.0), (2.0, 1.0, 4.0, 4.0)))
+        got = spark.createDataFrame([(x, y)], "x array<double>, y array<double>").select(correlation(F.col("x"), F.col("y"))).first()[0]
+        assert abs(got - np.corrcoef([1, 2, 3, 5], [2, 1, 4, 4])[0, 1]) < 1e-12
+    rows = np.column_stack([np.ones(50), np.random.default_rng(1).random((50, 2)) * [1e9, 1e-6]])
+    assert is_full_rank(rows.T @ rows)
+    twice = np.column_stack([rows, 3 * rows[:, 1]])
+    assert not is_full_rank(twice.T @ twice)
 
 
 def test_unified_signals_and_experiment_features(spark, data_dir):
