@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -45,23 +46,20 @@ def pack(ids: np.ndarray) -> np.ndarray:
     n = len(ids)
     if n == 0:
         return np.zeros(0, np.uint64)
-    width = np.frexp(ids.astype(float))[1].astype(np.uint8)
     selectors = np.full(n, ESCAPE, np.uint8)
-    widest = width
-    for count in range(1, min(n, 3) + 1):
-        widest = np.maximum(widest[: n - count + 1], width[count - 1 :])
-        selectors[: len(widest)][widest <= 60 // count] = np.flatnonzero(COUNTS == count)[0]
-    # few ids fit in larger numbers, so from here on only the places where they do are followed
-    start = np.flatnonzero(widest <= 15)
-    widest = widest[start]
-    for count in range(4, int(COUNTS[0]) + 1):
-        if start.size and start[-1] + count > n:
-            start, widest = start[start + count <= n], widest[start + count <= n]
-        widest = np.maximum(widest, width[start + count - 1])
-        if count in COUNTS:
-            fits = widest <= 60 // count
-            start, widest = start[fits], widest[fits]
-            selectors[start] = np.flatnonzero(COUNTS == count)[0]
+    for selector in reversed(range(len(COUNTS))):
+        count = int(COUNTS[selector])
+        if count > n:
+            break
+        # fits[k]: the ids from k on fit into a word of this kind; the run that is known doubles each time
+        fits, run = ids < np.uint64(1 << (60 // count)), 1
+        while run < count:
+            more = min(run, count - run)
+            fits = fits[:-more] & fits[more:]
+            run += more
+        if not fits.any():
+            break
+        selectors[: len(fits)][fits] = selector
     taken = np.append(COUNTS, [1, 1])[selectors].tolist()
     starts, at = [], 0
     while at < n:
@@ -69,14 +67,17 @@ def pack(ids: np.ndarray) -> np.ndarray:
         at += taken[at]
     starts = np.array(starts)
     chosen = selectors[starts]
-    place = np.arange(len(starts)) + np.concatenate([[0], np.cumsum(chosen == ESCAPE)[:-1]])
-    words = np.zeros(len(starts) + int((chosen == ESCAPE).sum()), np.uint64)
-    words[place] = chosen.astype(np.uint64) << np.uint64(60)
-    for selector, count in enumerate(COUNTS.tolist()):
-        own = chosen == selector
-        for k in range(count if own.any() else 0):
-            words[place[own]] |= ids[starts[own] + k] << np.uint64(k * (60 // count))
     escaped = chosen == ESCAPE
+    place = np.arange(len(starts)) + np.cumsum(escaped) - escaped
+    words = np.zeros(len(starts) + int(escaped.sum()), np.uint64)
+    for selector, count in enumerate(COUNTS.tolist()):
+        own = np.flatnonzero(chosen == selector)
+        if len(own):
+            word, first = np.full(len(own), selector << 60, np.uint64), starts[own]
+            for k in range(count):
+                word |= ids[first + k] << np.uint64(k * (60 // count))
+            words[place[own]] = word
+    words[place[escaped]] = np.uint64(ESCAPE << 60)
     words[place[escaped] + 1] = ids[starts[escaped]]
     return words
 
@@ -131,7 +132,7 @@ class WordEncoder(dict):
     def _encode(self, words: set[str]) -> None:
         """Encode all-letter words in one go, and cut their ids after each last token; others one by one."""
         plain = [w for w in words if w.isalpha()]
-        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, "<u4")
+        ids = np.array(array("I", self.tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids), "<u4")
         ends = np.flatnonzero(self.ends_word[ids]) + 1
         if len(ends) != len(plain):  # a letter for Python that the tokenizer splits off
             plain, ends = [], ends[:0]
@@ -141,15 +142,20 @@ class WordEncoder(dict):
         for word, coded in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
             self[word] = np.array(coded.ids, "<u4").tobytes()
 
+    def __missing__(self, word: str) -> None:
+        self.missed.append(word)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, without special tokens."""
-        split = [text.encode().lower().decode().replace("\n", " ").split(" ") for text in texts]
-        new = set(chain.from_iterable(split)).difference(self)
-        if len(self) + len(new) > CACHE_WORDS:
+        if len(self) > CACHE_WORDS:
             self.clear()
-            new = set(chain.from_iterable(split))
-        self._add(new)
-        return [b"".join(map(self.__getitem__, words)) for words in split]
+        self.missed = []
+        split = [text.encode().lower().decode().replace("\n", " ").split(" ") for text in texts]
+        coded = [list(map(self.__getitem__, words)) for words in split]
+        late, self.missed = self.missed, []
+        self._add(set(late))
+        late = map(self.__getitem__, late)
+        return [b"".join([next(late) if ids is None else ids for ids in words]) for words in coded]
 
 
 @lru_cache(2)
