@@ -34,7 +34,12 @@ def training_table(files: DataFrame, labels: DataFrame) -> DataFrame:
     Repeated label rows repeat.  Columns: experiment_id, label, weight and the
     five features.
     """
-    feats = file_features(files, require_all=True).select("experiment_id", *FEATURES)
+    return join_labels(file_features(files, require_all=True), labels)
+
+
+def join_labels(features: DataFrame, labels: DataFrame) -> DataFrame:
+    """The training table from finished features (experiment_id and the five features)."""
+    feats = features.select("experiment_id", *FEATURES)
     rows = labels.where(F.col("experiment_id").isNotNull() & F.col("label").isNotNull()).select(
         "experiment_id", "label", "weight"
     )
@@ -137,7 +142,7 @@ def centred_moments(df: DataFrame, features_col: str = "features", label_col: st
     return n, xm, ym, cxx, cxy, float(second["vy"])
 
 
-def lasso_exact(df: DataFrame, reg: float = 0.01, tol: float = 1e-12, max_sweeps: int = 1_000_000):
+def lasso_exact(df: DataFrame, reg: float = 0.01):
     """Lasso iterated to convergence by coordinate descent on the moment matrix.
 
     Minimises (1/2n) sum (y - b0 - x.b)^2 + reg * sy * sum_j s_j |b_j|, with s_j
@@ -147,26 +152,24 @@ def lasso_exact(df: DataFrame, reg: float = 0.01, tol: float = 1e-12, max_sweeps
     n, xm, ym, cxx, cxy, vy = centred_moments(df)
     if n == 0:
         return None, None
-    p = len(cxy)
+    b = lasso_from_moments(cxx, cxy, reg * np.sqrt(max(vy, 0.0)))
+    return float(ym - xm @ b), b
+
+
+def lasso_from_moments(cxx: np.ndarray, cxy: np.ndarray, reg: float, tol: float = 1e-12, max_sweeps: int = 1_000_000):
+    """Coefficients that minimise (1/2) b'Cb - c'b + reg * sum_j s_j |b_j|, C and c being population covariances."""
     s = np.sqrt(np.clip(np.diag(cxx), 0.0, None))
-    sy = np.sqrt(max(vy, 0.0))
-    b = np.zeros(p)
+    b = np.zeros(len(cxy))
     for _ in range(max_sweeps):
         moved = 0.0
-        for j in range(p):
-            if cxx[j, j] <= 0.0:
-                new = 0.0
-            else:
-                rho = cxy[j] - cxx[j] @ b + cxx[j, j] * b[j]
-                thr = reg * sy * s[j]
-                new = np.sign(rho) * max(abs(rho) - thr, 0.0) / cxx[j, j]
+        for j in np.flatnonzero(s):
+            rho = cxy[j] - cxx[j] @ b + cxx[j, j] * b[j]
+            new = np.sign(rho) * max(abs(rho) - reg * s[j], 0.0) / cxx[j, j]
             moved = max(moved, abs(new - b[j]))
             b[j] = new
         if moved <= tol:
-            break
-    else:
-        raise ArithmeticError(f"the lasso still moved by {moved} after {max_sweeps} sweeps")
-    return float(ym - xm @ b), b
+            return b
+    raise ArithmeticError(f"the lasso still moved by {moved} after {max_sweeps} sweeps")
 
 
 def is_full_rank(m: np.ndarray) -> bool:
@@ -216,20 +219,18 @@ def fit_tree(train: DataFrame, max_depth: int, seed: int = TREE_SEED):
     return dt.fit(train)
 
 
-def glm_coefficients(spark: SparkSession, train: DataFrame) -> DataFrame:
-    """OLS estimates in scaled units; all NULL when the minimiser is not unique."""
-    if not is_full_rank(moment_matrix(train)):
-        return coefficient_rows(spark, None, None)
-    model = fit_gaussian_glm(train)
-    return coefficient_rows(spark, model.intercept, model.coefficients.toArray())
+def fit_unique_glm(train: DataFrame):
+    """The least-squares fit, or None when the minimiser is not unique."""
+    return fit_gaussian_glm(train) if is_full_rank(moment_matrix(train)) else None
 
 
 def coefficient_inference(spark: SparkSession, train: DataFrame) -> DataFrame:
     """Estimate, standard error, t value and two-sided p-value per term of the OLS fit."""
     schema = "term string, estimate double, std_error double, t_value double, p_value double"
-    n = train.count()
+    moments = moment_matrix(train)
     p = len(TERMS)
-    if n <= p or not is_full_rank(moment_matrix(train)):
+    # the moment of the ones with themselves is the number of rows
+    if moments[0, 0] <= p or not is_full_rank(moments):
         return spark.createDataFrame([(t, None, None, None, None) for t in TERMS], schema)
     model = fit_gaussian_glm(train)
     s = model.summary
@@ -258,8 +259,11 @@ def weighted_coefficients(spark: SparkSession, train: DataFrame, weight_col: str
 
 
 def score(model, test: DataFrame, name: str) -> DataFrame:
-    """Scored test rows: model, experiment_id, features, label, prediction, variance, link_prediction."""
-    scored = model.transform(test)
+    """Scored test rows: model, experiment_id, features, label, prediction, variance, link_prediction.
+
+    Without a model every prediction is NULL.
+    """
+    scored = model.transform(test) if model else test.withColumn("prediction", F.lit(None).cast("double"))
     cols = scored.columns
     return scored.select(
         F.lit(name).alias("model"),

@@ -17,13 +17,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rigflow.functions.stats import acos_in_domain
+from rigflow.functions.stats import acos_in_domain, correlation, phase_from_correlation
 from rigflow.functions.tokens import is_finite, is_valid_signal
 from rigflow.operators.recordings import label_experiments
 from rigflow.schemas import C_CHANNELS
 
 KEY = ("experiment_id", "channel")
 BLOCK = 4096
+WINDOW = 1000
 
 S3, S4 = C_CHANNELS
 
@@ -32,15 +33,17 @@ def _block(idx: Column, size: int = BLOCK) -> Column:
     return F.floor(idx / F.lit(size)).cast("bigint")
 
 
-def positions(log: DataFrame) -> DataFrame:
+def positions(log: DataFrame, *within: str) -> DataFrame:
     """One row per (experiment_id, channel, sample_idx) with the position's value.
 
+    ``within`` names columns that depend on these three and are kept.
+
     A position whose rows hold more than one distinct value (NULL counting as a
     value) is a conflict and gets a NULL value; otherwise its value, NULL or
     NaN included.  Repeats do not change minimum, maximum or NULL presence, so
     no separate de-duplication pass is needed.
     """
-    agg = log.groupBy(*KEY, "sample_idx").agg(
+    agg = log.groupBy(*KEY, *within, "sample_idx").agg(
         F.min("value").alias("vmin"),
         F.max("value").alias("vmax"),
         F.count("value").alias("n_values"),
@@ -51,39 +54,41 @@ def positions(log: DataFrame) -> DataFrame:
     )
     return agg.select(
         *KEY,
+        *within,
         "sample_idx",
         F.when(~conflict, F.col("vmin")).alias("value"),
         conflict.alias("conflict"),
     )
 
 
-def assemble_arrays(pos: DataFrame, block: int = BLOCK) -> DataFrame:
-    """(experiment_id, channel, first_idx, last_idx, n_samples, samples) per recording.
+def signal_blocks(log: DataFrame, block: int = BLOCK) -> DataFrame:
+    """(experiment_id, channel, block, first_idx, last_idx, samples): the signals in bounded pieces.
 
-    Each block of positions is sorted into a short array in parallel; the
-    per-recording step only orders and concatenates block arrays.
+    A piece covers ``block`` consecutive positions, so none has more elements.
+    The rows of a piece are exchanged once, however long its recording is.
     """
-    blocks = pos.groupBy(*KEY, _block(F.col("sample_idx"), block).alias("blk")).agg(
-        F.array_sort(F.collect_list(F.struct("sample_idx", "value"))).alias("items")
-    )
-    per_key = blocks.groupBy(*KEY).agg(
-        F.array_sort(F.collect_list(F.struct("blk", "items"))).alias("blocks")
-    )
-    items = F.flatten(F.transform("blocks", lambda b: b["items"]))
-    return per_key.select(*KEY, items.alias("items")).select(
-        *KEY,
-        F.col("items")[0]["sample_idx"].alias("first_idx"),
-        F.element_at("items", -1)["sample_idx"].alias("last_idx"),
-        F.size("items").cast("bigint").alias("n_samples"),
-        F.transform("items", lambda it: it["value"]).alias("samples"),
+    rows = log.withColumn("block", _block(F.col("sample_idx"), block)).repartition(*KEY, "block")
+    items = F.array_sort(F.collect_list(F.struct("sample_idx", "value")))
+    return positions(rows, "block").groupBy(*KEY, "block").agg(
+        F.min("sample_idx").alias("first_idx"),
+        F.max("sample_idx").alias("last_idx"),
+        F.transform(items, lambda it: it["value"]).alias("samples"),
     )
 
 
 def sample_log_signals(log: DataFrame) -> DataFrame:
-    """One ordered signal array per (experiment_id, channel) of the logger feed."""
-    arrays = assemble_arrays(positions(log))
+    """One ordered signal array per (experiment_id, channel) of the logger feed.
+
+    Only finished blocks of plain values are put together per recording.
+    """
+    blocks = F.array_sort(F.collect_list(F.struct("block", "samples")))
+    arrays = signal_blocks(log).groupBy(*KEY).agg(
+        F.min("first_idx").alias("first_idx"),
+        F.max("last_idx").alias("last_idx"),
+        F.flatten(F.transform(blocks, lambda b: b["samples"])).alias("samples"),
+    )
     return arrays.select(
-        *KEY, "n_samples", "first_idx", "last_idx", "samples",
+        *KEY, F.size("samples").cast("bigint").alias("n_samples"), "first_idx", "last_idx", "samples",
         is_valid_signal(F.col("samples")).alias("valid"),
     )
 
@@ -104,33 +109,68 @@ def log_channel_means(log: DataFrame) -> DataFrame:
     )
 
 
+def c_channel_positions(log: DataFrame, *within: str) -> DataFrame:
+    """One row per (experiment_id, sample_idx) with the values x of Sensor3 and y of Sensor4.
+
+    ``has_x`` and ``has_y`` tell whether the channel has the position; its value
+    is resolved as in :func:`positions`.  One grouping serves both channels.
+    """
+    aggs, columns = [], []
+    for ch, name in ((S3, "x"), (S4, "y")):
+        value = F.when(F.col("channel") == ch, F.col("value"))
+        aggs += [
+            F.min(value).alias(f"{name}_min"),
+            F.max(value).alias(f"{name}_max"),
+            F.count(value).alias(f"{name}_values"),
+            F.count(F.when(F.col("channel") == ch, 1)).alias(f"{name}_rows"),
+        ]
+        one_value = (F.col(f"{name}_min") == F.col(f"{name}_max")) & (F.col(f"{name}_values") == F.col(f"{name}_rows"))
+        columns += [(F.col(f"{name}_rows") > 0).alias(f"has_{name}"), F.when(one_value, F.col(f"{name}_min")).alias(name)]
+    rows = log.where(F.col("channel").isin(*C_CHANNELS))
+    return rows.groupBy("experiment_id", *within, "sample_idx").agg(*aggs).select(
+        "experiment_id", *within, "sample_idx", *columns)
+
+
 def log_covariance_phases(log: DataFrame, labels: DataFrame) -> DataFrame:
     """Covariance of Sensor3 and Sensor4 paired by sample_idx, for labelled experiments.
 
-    The pairing join is keyed by (experiment, position), so a long recording is
-    spread over all tasks; ``covar_samp`` merges partial sums per experiment.
+    Rows are grouped by (experiment, position), so a long recording is spread
+    over all tasks; ``covar_samp`` merges partial sums per experiment.  The
+    labels are looked up last, on one row per experiment: a join before would
+    deal the log by experiment alone.
     """
-    named = log.join(label_experiments(labels), "experiment_id", "left_semi")
-    pos = positions(named.where(F.col("channel").isin(*C_CHANNELS)))
-    present = pos.groupBy("experiment_id").agg(
-        F.max(F.when(F.col("channel") == S3, 1)).alias("has_x"),
-        F.max(F.when(F.col("channel") == S4, 1)).alias("has_y"),
-    ).where(F.col("has_x").isNotNull() & F.col("has_y").isNotNull()).select("experiment_id")
-    x = pos.where(F.col("channel") == S3).select("experiment_id", "sample_idx", F.col("value").alias("x"))
-    y = pos.where(F.col("channel") == S4).select("experiment_id", "sample_idx", F.col("value").alias("y"))
-    pairs = x.join(y, ["experiment_id", "sample_idx"])
-    bad = ~is_finite(F.col("x")) | ~is_finite(F.col("y"))
-    stats = pairs.groupBy("experiment_id").agg(
-        F.count("*").alias("n"),
-        F.max(F.when(bad, 1).otherwise(0)).alias("any_bad"),
-        F.covar_samp(F.when(~bad, F.col("x")), F.when(~bad, F.col("y"))).alias("cov"),
-    )
-    out = present.join(stats, "experiment_id", "left").select(
+    paired = F.col("has_x") & F.col("has_y")
+    good = paired & is_finite(F.col("x")) & is_finite(F.col("y"))
+    stats = c_channel_positions(log).groupBy("experiment_id").agg(
+        (F.max("has_x") & F.max("has_y")).alias("has_both"),
+        F.count(F.when(paired, 1)).alias("n"),
+        F.count(F.when(good, 1)).alias("n_good"),
+        F.covar_samp(F.when(good, F.col("x")), F.when(good, F.col("y"))).alias("cov"),
+    )
+    named = stats.where("has_both").join(label_experiments(labels), "experiment_id", "left_semi")
+    return named.select(
         "experiment_id",
-        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
-        F.when((F.col("n") >= 2) & (F.col("any_bad") == 0), F.col("cov")).alias("covariance"),
+        "n",
+        F.when((F.col("n") >= 2) & (F.col("n_good") == F.col("n")), F.col("cov")).alias("covariance"),
+    ).withColumn("phase_delta", acos_in_domain(F.col("covariance")))
+
+
+def log_phase_timeline(log: DataFrame, window: int = WINDOW) -> DataFrame:
+    """(experiment_id, window_idx, n, phase_difference) per ``window`` positions of a recording.
+
+    The phase is the arccosine of the correlation of the window's pairs; NULL
+    if a paired value is missing, not finite or ambiguous, or a side is constant.
+    """
+    rows = log.withColumn("window_idx", _block(F.col("sample_idx"), window)).repartition("experiment_id", "window_idx")
+    pairs = c_channel_positions(rows, "window_idx").where("has_x and has_y")
+    windows = pairs.groupBy("experiment_id", "window_idx").agg(
+        F.count("*").alias("n"),
+        F.min(is_finite(F.col("x")) & is_finite(F.col("y"))).alias("good"),
+        F.collect_list(F.struct("x", "y")).alias("pairs"),
     )
-    return out.withColumn("phase_delta", acos_in_domain(F.col("covariance")))
+    x, y = (F.when(F.col("good"), F.col(f"pairs.{name}")) for name in ("x", "y"))
+    return windows.select(
+        "experiment_id", "window_idx", "n", phase_from_correlation(correlation(x, y)).alias("phase_difference"))
 
 
 def sample_log_validation(log: DataFrame, block: int = BLOCK) -> DataFrame:

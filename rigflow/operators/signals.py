@@ -69,10 +69,16 @@ def quarantine(files: DataFrame) -> DataFrame:
 
 def signal_validation(files: DataFrame) -> DataFrame:
     """One status per distinct listed path: not_recording, empty, ambiguous, bad_value or ok."""
+    return file_statuses(files).drop("arrived_at")
+
+
+def file_statuses(files: DataFrame) -> DataFrame:
+    """The rows of :func:`signal_validation` with the time at which each file arrived."""
     path = F.col("path")
-    listed = with_tokens(files.select("path", "body"))
+    listed = with_tokens(files.select("path", "body", "arrived_at"))
     per_file = listed.select(
         "path",
+        "arrived_at",
         experiment_id_of(path).alias("experiment_id"),
         channel_of(path).alias("channel"),
         F.when(is_recording(path), F.size("tokens")).cast("int").alias("n_tokens"),
@@ -86,6 +92,7 @@ def signal_validation(files: DataFrame) -> DataFrame:
         F.first("channel").alias("channel"),
         F.first("n_tokens").alias("n_tokens"),
         F.first("n_bad").alias("n_bad"),
+        F.first("arrived_at").alias("arrived_at"),
     )
     recorded = distinct_paths.where(F.col("experiment_id").isNotNull())
     claims = recorded.groupBy("experiment_id", "channel").agg(
@@ -100,7 +107,7 @@ def signal_validation(files: DataFrame) -> DataFrame:
         .otherwise(F.lit("ok"))
     )
     return joined.select(
-        "path", "experiment_id", "channel", "n_tokens", "n_bad", status.alias("status")
+        "path", "experiment_id", "channel", "n_tokens", "n_bad", status.alias("status"), "arrived_at"
     )
 
 

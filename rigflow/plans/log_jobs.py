@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rigflow.operators import long_dft
 from rigflow.operators import sample_log as slog
 from rigflow.operators import unified as uni
 from rigflow.session import join_path, run_dir
@@ -50,3 +51,25 @@ def experiment_features(spark: SparkSession, tables_dir: str, out=None) -> DataF
         tables.signal_files(spark, tables_dir), tables.sample_log(spark, tables_dir)
     ).write.parquet(path)
     return spark.read.parquet(path)
+
+
+def _whole_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows of the logger feed and of the endurance runs."""
+    return tables.sample_log(spark, tables_dir).unionByName(tables.endurance_log(spark, tables_dir))
+
+
+def log_signal_blocks(spark: SparkSession, tables_dir: str, out=None) -> DataFrame:
+    """Write all logged signals, endurance runs included, as blocks of at most 4,096 samples."""
+    path = join_path(out or run_dir(spark, "log_signal_blocks"), "blocks")
+    slog.signal_blocks(_whole_log(spark, tables_dir)).drop("last_idx").write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def log_phase_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Phase difference of the C channels per window of 1,000 positions of every logged recording."""
+    return slog.log_phase_timeline(_whole_log(spark, tables_dir))
+
+
+def log_dft_peaks(spark: SparkSession, tables_dir: str, out=None, limit: int = long_dft.LIMIT) -> DataFrame:
+    """Peak DFT magnitude of every logged signal; a task holds about ``limit`` samples at most."""
+    return long_dft.dft_peaks(log_signal_blocks(spark, tables_dir, out), limit)

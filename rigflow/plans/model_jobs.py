@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rigflow.operators import features as feat
 from rigflow.operators import models as mdl
+from rigflow.operators import tuning
 from rigflow.schemas import FEATURES
 from rigflow.session import join_path, run_dir
 from rigflow.sources import tables
@@ -54,19 +55,19 @@ def scaled_features(spark: SparkSession, tables_dir: str, out=None) -> DataFrame
     return mdl.scaled_features(_training(spark, tables_dir, base))
 
 
-def flow_regression(spark: SparkSession, tables_dir: str, out=None) -> DataFrame:
-    """Fit six regressors on the train split, save scored test rows, report test metrics.
+def save_fits(data: DataFrame, base: str) -> DataFrame:
+    """Fit six regressors on the train rows of ``data``; save and return the scored test rows.
 
-    Writes ``predictions`` partitioned by model and ``report``; returns the report.
+    Writes ``predictions``, partitioned by model, and their metrics ``report``
+    under ``base``.  ``gaussian_glm`` predicts NULL if its fit is not unique.
     """
-    base = out or run_dir(spark, "flow_regression")
-    data = _scaled(spark, tables_dir, base)
-    train = data.where("is_train")
+    train = data.where("is_train").persist()
     test = data.where("not is_train")
     fitted = {f"tree_depth{d}": mdl.fit_tree(train, d) for d in TREE_DEPTHS}
-    fitted["gaussian_glm"] = mdl.fit_gaussian_glm(train)
+    fitted["gaussian_glm"] = mdl.fit_unique_glm(train)
     fitted["ridge"] = mdl.fit_ridge(train)
     fitted["lasso"] = mdl.fit_lasso(train)
+    train.unpersist()
     scored = None
     for name, model in fitted.items():
         part = mdl.score(model, test, name)
@@ -74,14 +75,33 @@ def flow_regression(spark: SparkSession, tables_dir: str, out=None) -> DataFrame
     pred_path = join_path(base, "predictions")
     scored.write.partitionBy("model").parquet(pred_path)
     # The schema is declared so that an empty test split still reads back.
-    report = mdl.error_metrics(spark.read.schema(PREDICTIONS_DDL).parquet(pred_path))
-    return _stage(report, join_path(base, "report"))
+    predictions = data.sparkSession.read.schema(PREDICTIONS_DDL).parquet(pred_path)
+    mdl.error_metrics(predictions).write.parquet(join_path(base, "report"))
+    return predictions
+
+
+def flow_regression(spark: SparkSession, tables_dir: str, out=None) -> DataFrame:
+    """Fit six regressors on the train split, save scored test rows, report test metrics.
+
+    Writes ``predictions`` partitioned by model and ``report``; returns the report.
+    """
+    base = out or run_dir(spark, "flow_regression")
+    save_fits(_scaled(spark, tables_dir, base), base)
+    return spark.read.parquet(join_path(base, "report"))
 
 
 def gaussian_glm_fit(spark: SparkSession, tables_dir: str, out=None) -> DataFrame:
-    """OLS coefficients in scaled units (term, estimate)."""
-    data = _scaled(spark, tables_dir, out or run_dir(spark, "gaussian_glm_fit"))
-    return mdl.glm_coefficients(spark, data.where("is_train"))
+    """OLS coefficients in scaled units (term, estimate); all NULL when the minimiser is not unique.
+
+    The scored test rows, with the linear predictor, are written to ``predictions``.
+    """
+    base = out or run_dir(spark, "gaussian_glm_fit")
+    data = _scaled(spark, tables_dir, base)
+    model = mdl.fit_unique_glm(data.where("is_train"))
+    mdl.score(model, data.where("not is_train"), "gaussian_glm").write.parquet(join_path(base, "predictions"))
+    if model is None:
+        return mdl.coefficient_rows(spark, None, None)
+    return mdl.coefficient_rows(spark, model.intercept, model.coefficients.toArray())
 
 
 def ridge_fit(spark: SparkSession, tables_dir: str, out=None) -> DataFrame:
@@ -168,3 +188,16 @@ def predict_unlabelled_flow(spark: SparkSession, tables_dir: str, out=None) -> D
     model = mdl.fit_gaussian_glm(train)
     scored = model.transform(mdl.assemble(targets, out="features"))
     return scored.select("experiment_id", "prediction")
+
+
+def tune_penalties(spark: SparkSession, tables_dir: str, out=None) -> DataFrame:
+    """Compare ridge and lasso penalties by four-fold cross-validation and on the test split.
+
+    Returns (model, penalty, cv_rmse, test_rmse, best).  The best ridge and the
+    best lasso, fitted on all train rows, are written to ``models``.
+    """
+    base = out or run_dir(spark, "tune_penalties")
+    rows, fits = tuning.compare_penalties(_scaled(spark, tables_dir, base))
+    spark.createDataFrame(fits, "model string, penalty double, term string, estimate double").write.parquet(
+        join_path(base, "models"))
+    return spark.createDataFrame(rows, "model string, penalty double, cv_rmse double, test_rmse double, best boolean")

@@ -27,6 +27,16 @@ def sample_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "sample_log", SAMPLE_LOG_COLUMNS)
 
 
+def endurance_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logger rows of endurance runs, in the shape of ``sample_log``."""
+    return read_table(spark, tables_dir, "endurance_log", SAMPLE_LOG_COLUMNS)
+
+
+def archive_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files of earlier campaigns: sensor files and label CSVs, in the shape of ``signal_files``."""
+    return read_table(spark, tables_dir, "archive_files", SIGNAL_FILES_COLUMNS)
+
+
 def flow_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flow label rows: experiment_id, label, weight, measured_at, operator_note."""
     return read_table(spark, tables_dir, "flow_labels", FLOW_LABEL_COLUMNS)
