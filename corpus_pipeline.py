@@ -32,7 +32,7 @@ def lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 def duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    return docs.join(near_duplicates.near_duplicates(docs).where("kept").select("doc_id"), "doc_id").select(docs.columns)
+    return near_duplicates.drop_near_duplicates(docs)
 
 
 def benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -59,7 +59,7 @@ def _set_hash(shingles: np.ndarray) -> int:
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         sizes, hashes, signatures = [], [], []
-        for shingles in _shingle_sets(batch.column(1)):
+        for shingles in _shingle_sets(batch.column("text")):
             sizes.append(len(shingles))
             hashes.append(_set_hash(shingles) if len(shingles) else None)
             if len(shingles):
@@ -68,8 +68,9 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             else:
                 signatures.append(None)
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(hashes, pa.int64()), pa.array(signatures, pa.binary())],
-            ["doc_id", "n_shingles", "set_hash", "signature"],
+            [batch.column("row"), batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(hashes, pa.int64()),
+             pa.array(signatures, pa.binary())],
+            ["row", "doc_id", "n_shingles", "set_hash", "signature"],
         )
 
 
@@ -185,21 +186,17 @@ def _confirmed_links(group: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
-    """Group documents (doc_id, text) that are near copies of each other, directly or by way of others.
+def _keyed(documents: DataFrame) -> DataFrame:
+    """Each document beside a number of its own (row, document), written so that the number stays."""
+    return saved(documents.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "keyed")
 
-    Returns one row per document: doc_id, n_shingles, component_id (the
-    smallest doc_id of its group) and kept (true for that document only).
-    Null and empty texts and texts without words form no group.  Equal sets
-    are one node of the graph, so thousands of copies cost one comparison.
-    Rows that repeat a doc_id are returned as often as they occur.  Documents
-    without a doc_id are only grouped with those of the same shingles; a group
-    without any doc_id has a null component_id and keeps its rows.
-    """
-    docs = documents.select("doc_id", "text")
+
+def _judged(keyed: DataFrame) -> DataFrame:
+    """The columns of ``near_duplicates`` and ``row`` for every row of ``keyed``."""
+    docs = keyed.select("row", "document.doc_id", "document.text")
     id_type = docs.schema["doc_id"].dataType.simpleString()
     sketches = saved(docs.mapInArrow(
-        _sketches, f"doc_id {id_type}, n_shingles bigint, set_hash bigint, signature binary"), "sketches")
+        _sketches, f"row bigint, doc_id {id_type}, n_shingles bigint, set_hash bigint, signature binary"), "sketches")
     classes = saved(sketches.where("set_hash is not null").groupBy("set_hash").agg(
         F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")), "classes")
 
@@ -225,11 +222,38 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     rooted = saved(
         sketches.drop("signature").join(components.withColumnRenamed("node", "set_hash"), "set_hash", "left")
         .withColumn("root", F.coalesce("root", "set_hash")), "rooted")
-    smallest = rooted.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return rooted.join(smallest, "root", "left").select(
-        "doc_id", "n_shingles",
+    # documents with an id come first, the smallest id before all others
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
+    kept = rooted.where("root is not null").groupBy("root").agg(first.alias("first")).select(
+        "root", F.col("first.doc_id").alias("component_id"), F.col("first.row").alias("kept_row"))
+    return rooted.join(kept, "root", "left").select(
+        "row", "doc_id", "n_shingles",
         F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
-    ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+        (F.col("root").isNull() | (F.col("row") == F.col("kept_row"))).alias("kept"))
+
+
+def near_duplicates(documents: DataFrame) -> DataFrame:
+    """Group documents (doc_id, text) that are near copies of each other, directly or by way of others.
+
+    Returns one row per document: doc_id, n_shingles, component_id (the
+    smallest doc_id of its group) and kept (true for one document of each
+    group, which has that doc_id).  Null and empty texts and texts without
+    words form no group and are kept.  Equal sets are one node of the graph, so
+    thousands of copies cost one comparison.  Rows that repeat a doc_id are
+    returned as often as they occur, each with its own verdict.  Documents
+    without a doc_id are only grouped with those of the same shingles; a group
+    without any doc_id has a null component_id.
+    """
+    return _judged(_keyed(documents.select("doc_id", "text"))).drop("row")
+
+
+def drop_near_duplicates(documents: DataFrame) -> DataFrame:
+    """The documents that ``near_duplicates`` keeps, with all their columns.
+
+    Verdicts belong to rows, so doc_ids may be null or repeated.
+    """
+    keyed = _keyed(documents)
+    return keyed.join(_judged(keyed).where("kept").select("row"), "row").select("document.*")
 
 
-__all__ = ["near_duplicates"]
+__all__ = ["drop_near_duplicates", "near_duplicates"]

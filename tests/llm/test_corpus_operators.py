@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from rigflow.llm import (
     byte_bpe, components, decontamination, line_dedup, near_duplicates, quality_rules, sharding, token_files, toxicity,
     url_filters,
@@ -73,6 +74,15 @@ def test_near_duplicates_equal_brute_force(spark):
         (k, len(sets[k]), root[k], root[k] == k) for k in range(len(texts))]
 
 
+def test_duplicates_are_dropped_by_row_whatever_their_ids(spark):
+    rows = [(None, "no id", 0), (None, None, 1), (None, "", 2), (1, "copy", 3), (2, "copy", 4), (2, "own text", 5),
+            (3, "same id", 6), (3, "but another text", 7), (3, "and a third", 8), (4, "twice", 9), (4, "twice", 9),
+            (None, "with and without id", 10), (5, "with and without id", 11)]
+    left = corpus_pipeline.duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string, row int"), "")
+    assert left.columns == ["doc_id", "text", "row"]
+    assert sorted(r.row for r in left.collect()) == [0, 1, 2, 3, 5, 6, 7, 8, 9, 11]
+
+
 def test_byte_bpe_equals_tiktoken_and_decodes_to_the_text(spark):
     import tiktoken
 
