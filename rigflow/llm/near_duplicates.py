@@ -154,12 +154,10 @@ def _near_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
-        sets = [s.tobytes() if len(s) and _set_hash(s) == h else None
-                for s, h in zip(_shingle_sets(batch.column("text")), batch.column("set_hash").to_pylist())]
-        out = pa.RecordBatch.from_arrays(
+        sets = [s.tobytes() for s in _shingle_sets(batch.column("text"))]
+        yield pa.RecordBatch.from_arrays(
             [*(batch.column(c) for c in ("family", "size", "set_hash")), pa.array(sets, pa.large_binary())],
             ["family", "size", "set_hash", "shingles"])
-        yield out.filter(out.column("shingles").is_valid())
 
 
 def _confirmed_links(group: pa.Table) -> pa.Table:
@@ -198,7 +196,7 @@ def _judged(keyed: DataFrame) -> DataFrame:
     sketches = saved(docs.mapInArrow(
         _sketches, f"row bigint, doc_id {id_type}, n_shingles bigint, set_hash bigint, signature binary"), "sketches")
     classes = saved(sketches.where("set_hash is not null").groupBy("set_hash").agg(
-        F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")), "classes")
+        F.min("row").alias("row"), F.first("signature").alias("signature")), "classes")
 
     keys = classes.select("set_hash", F.explode(_chunk_keys("signature")).alias("key"))
     shared = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
@@ -211,9 +209,9 @@ def _judged(keyed: DataFrame) -> DataFrame:
     families = saved(connected_components(near), "families")
     sizes = families.groupBy("root").agg(F.count("*").alias("size"))
     wanted = families.join(sizes, "root").join(
-        classes.select(F.col("set_hash").alias("node"), "doc_id"), "node"
-    ).selectExpr("doc_id", "root family", "size", "node set_hash")
-    sets = docs.join(wanted, "doc_id").select("family", "size", "set_hash", "text").mapInArrow(
+        classes.select(F.col("set_hash").alias("node"), "row"), "node"
+    ).selectExpr("row", "root family", "size", "node set_hash")
+    sets = docs.join(wanted, "row").select("family", "size", "set_hash", "text").mapInArrow(
         _full_sets, "family bigint, size bigint, set_hash bigint, shingles binary")
     links = _in_blocks(sets, "family", "set_hash", "size").groupBy("family", "i", "j").applyInArrow(
         _confirmed_links, "a bigint, b bigint")
@@ -241,8 +239,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     words form no group and are kept.  Equal sets are one node of the graph, so
     thousands of copies cost one comparison.  Rows that repeat a doc_id are
     returned as often as they occur, each with its own verdict.  Documents
-    without a doc_id are only grouped with those of the same shingles; a group
-    without any doc_id has a null component_id.
+    without a doc_id are grouped like all others; a group without any doc_id
+    has a null component_id.
     """
     return _judged(_keyed(documents.select("doc_id", "text"))).drop("row")
 

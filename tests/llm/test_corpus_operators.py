@@ -74,6 +74,17 @@ def test_near_duplicates_equal_brute_force(spark):
         (k, len(sets[k]), root[k], root[k] == k) for k in range(len(texts))]
 
 
+def test_near_copies_are_found_with_null_and_repeated_ids(spark):
+    words = [f"w{k}" for k in range(60)]
+    near = [" ".join([*words[:-1], last]) for last in ("x", "y", "z")]
+    other = [" ".join([*words[::-1], last]) for last in ("x", "y")]
+    rows = [(None, near[0]), (None, near[1]), (None, near[2]), (7, other[0]), (7, other[1]), (7, "alone"), (None, "alone too")]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.n_shingles, r.component_id, r.kept) for r in got) == {
+        (None, 56, None, True): 1, (None, 56, None, False): 2, (7, 57, 7, True): 1, (7, 57, 7, False): 1,
+        (7, 1, 7, True): 1, (None, 1, None, True): 1}
+
+
 def test_duplicates_are_dropped_by_row_whatever_their_ids(spark):
     rows = [(None, "no id", 0), (None, None, 1), (None, "", 2), (1, "copy", 3), (2, "copy", 4), (2, "own text", 5),
             (3, "same id", 6), (3, "but another text", 7), (3, "and a third", 8), (4, "twice", 9), (4, "twice", 9),
