@@ -36,6 +36,11 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"^[\s\S]*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def _linked_host(link: Column) -> Column:
+    """Host of a link; one that begins with // names its host and takes the page's scheme."""
+    return host_of(F.when(F.startswith(link, F.lit("//")), F.concat(F.lit("http:"), link)).otherwise(link))
+
+
 def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     """For every host the rules of its domain and all domains above it, longest first."""
     labels = F.split("host", r"\.")
@@ -72,8 +77,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
     rule's; the longest one wins, and "block" among equals.  Pages without a
     fitting rule (``rule`` is null) are blocked if their host's distrust exceeds
     its trust by half, else allowed.  Null urls and urls without :// have an
-    empty host and path and are allowed.  Relative links stay on their host and
-    do not count.  All other columns stay; input columns with these names are
+    empty host and path and are allowed.  Links that name no host stay on their
+    page's and do not count.  All other columns stay; input columns with these names are
     replaced.
     """
     spark = pages.sparkSession
@@ -92,8 +97,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
     shares = kinds.join(hosts, "host").select("host", "verdict", (F.col("n") / F.col("count")).alias("rank"))
     target = F.explode(F.regexp_extract_all("html", F.lit(LINK), F.lit(1)))
     links = saved(
-        located.where("contains(html, '://')").select("host", target.alias("link")).select(
-            F.col("host").alias("a"), host_of(F.col("link")).alias("b")
+        located.where("contains(html, '//')").select("host", target.alias("link")).select(
+            F.col("host").alias("a"), _linked_host(F.col("link")).alias("b")
         ).where("a <> b and a <> '' and b <> ''").groupBy("a", "b").agg(F.count("*").alias("n")), "links")
     trust = _spread(shares.where("verdict = 'allow'").select("host", "rank"), _shares(links))
     distrust = _spread(shares.where("verdict = 'block'").select("host", "rank"), _shares(links.selectExpr("b a", "a b", "n")))

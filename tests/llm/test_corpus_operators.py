@@ -218,6 +218,14 @@ def test_urls_follow_the_longest_rule_and_else_the_link_graph(spark):
     assert got[6][2:] == ("good.com/no/", "block") and got[7][3] == "allow"
 
 
+def test_links_without_a_scheme_lead_to_other_hosts(spark):
+    pages = [(0, "http://bad.net/x", ""), (1, "http://fan.org/", '<a href="//BAD.net/y?u=http://good.com">'),
+             (2, "http://other.org/", '<a href="/bad.net//y">')]
+    got = {r.page_id: r.verdict for r in url_filters.judge_urls(
+        spark.createDataFrame(pages, "page_id long, url string, html string"), [("block", "bad.net/")]).collect()}
+    assert got == {0: "block", 1: "block", 2: "allow"}
+
+
 def test_preference_pairs_share_their_prompt_once(spark):
     rows = [(1, 0, "user", "hi"), (1, 1, "assistant", "yes"), (1, 1, "assistant", "yes"), (2, 0, "user", "hi"), (2, 1, "assistant", "no"),
             (2, 2, "user", None), (3, None, None, None)]
