@@ -1,10 +1,11 @@
 """Shards of nearly equal bytes, cut by a histogram sort.
 
-Documents are ordered by a hash of their text, then of their id.  To cut the
+Documents are ordered by a hash of their text, then of their id, then of a
+number that each row gets, so that equal rows can be cut apart too.  To cut the
 order into shards, the bytes below candidate boundaries are counted exactly;
 around each wanted cut the candidates are then refined until one of them lies
-close enough.  Only the histograms reach the driver, and the documents are
-exchanged once, when all cuts are known.  Copies of a text are neighbours in
+close enough.  Only the histograms reach the driver.  The documents are written
+once with their keys, and exchanged once, when all cuts are known.  Copies of a text are neighbours in
 this order, so they share a shard unless their group has to be cut.
 """
 
@@ -22,11 +23,11 @@ DIGITS = 3
 #: Bytes of text that one task of the final exchange numbers, about.
 TASK_BYTES = 16_000_000
 
-_KEY_DIGITS = 32
+_KEY_DIGITS = 48
 
 
 def _sort_key(text: str, doc_id: str) -> F.Column:
-    return F.concat(*(F.lpad(F.hex(F.xxhash64(c)), 16, "0") for c in (text, doc_id)))
+    return F.concat(*(F.lpad(F.hex(F.xxhash64(c)), 16, "0") for c in (text, doc_id, F.monotonically_increasing_id())))
 
 
 def find_cuts(keys: DataFrame, shards: int) -> list[str]:
@@ -72,10 +73,10 @@ def shard_by_bytes(documents: DataFrame, shards: int) -> DataFrame:
     where that is larger.  All other columns stay; input columns with these
     names are replaced.  Repeated rows stay, each with its own slot.
     """
-    sized = documents.drop("size", "shard", "slot").withColumns({
+    sized = saved(documents.drop("size", "shard", "slot").withColumns({
         "size": F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + 1,
-        "sort_key": _sort_key("text", "doc_id")})
-    keys = saved(sized.selectExpr("sort_key key", "size"), "keys")
+        "sort_key": _sort_key("text", "doc_id")}), "sized")
+    keys = sized.selectExpr("sort_key key", "size")
     cuts = find_cuts(keys, shards)
     parts = 4 + int((keys.agg(F.sum("size")).first()[0] or 0) / shards / TASK_BYTES)
 

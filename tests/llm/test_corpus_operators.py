@@ -204,6 +204,18 @@ def test_shards_have_equal_bytes_and_gapless_slots(spark):
         assert sorted(r.slot for r in rows if r.shard == shard) == list(range(sum(r.shard == shard for r in rows)))
 
 
+def test_equal_rows_are_cut_apart(spark):
+    rows = [(1, "one row, many times")] * 2000 + [(None, "no id")] * 1500 + [(k, f"text {k}") for k in range(1000)]
+    got = sharding.shard_by_bytes(spark.createDataFrame(rows, "doc_id long, text string"), 8).collect()
+    assert Counter((r.doc_id, r.text) for r in got) == Counter(rows)
+    sizes = Counter()
+    for r in got:
+        sizes[r.shard] += r.size
+    assert len(sizes) == 8 and max(sizes.values()) < 1.03 * min(sizes.values())
+    for shard in range(8):
+        assert sorted(r.slot for r in got if r.shard == shard) == list(range(sum(r.shard == shard for r in got)))
+
+
 def test_urls_follow_the_longest_rule_and_else_the_link_graph(spark):
     good, bad = '<a href="http://linked.org/x">', "<a href='http://bad.net/y'>"
     pages = [
