@@ -8,6 +8,8 @@ either form.  Only the requested channel directories are listed.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,19 +17,48 @@ from rigflow.schemas import CHANNELS
 from rigflow.session import join_path
 
 
+def _empty_files(spark: SparkSession, pattern: str) -> Iterator[tuple[str, int]]:
+    """(path, modification time in ms) of the zero-byte files that Spark's readers find and leave out."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folders = [st.getPath() for st in fs.globStatus(hpath) or []]
+    while folders:
+        entries = fs.listStatusIterator(folders.pop())
+        while entries.hasNext():
+            st = entries.next()
+            if st.getLen() and st.isFile():
+                continue
+            name = st.getPath().getName()
+            # like Spark: hidden files and unfinished copies are no data, and only key=value folders are entered
+            if name.startswith(".") or (name.startswith("_") and "=" not in name) or name.endswith("._COPYING_"):
+                continue
+            if st.isFile():
+                # escaped as in the readers' file_path
+                yield jvm.org.apache.hadoop.fs.Path(st.getPath().toUri().toString()).toString(), st.getModificationTime()
+            elif "=" in name:
+                folders.append(st.getPath())
+
+
 def scan_sensor_dirs(spark: SparkSession, root: str, channels=CHANNELS) -> DataFrame:
     """Read every file under ``root/<channel>`` for the given channels.
 
     Returns (path, body, size_bytes, arrived_at) with the file's modification
-    time as its arrival time.  Zero-byte files produce no row (a property of
-    Spark's whole-text reader).
+    time as its arrival time.  Spark's readers leave out zero-byte files; these are
+    listed apart and have an empty body, so their experiments do not vanish.
     """
     paths = [join_path(root, ch) for ch in channels]
     # wholetext must be passed to text() itself; as an option it is overridden.
     raw = spark.read.text(paths, wholetext=True)
-    return raw.select(
+    files = raw.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("value").alias("body"),
         F.col("_metadata.file_size").alias("size_bytes"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
     )
+    empty = [found for path in paths for found in _empty_files(spark, path)]
+    if not empty:
+        return files
+    return files.unionByName(spark.createDataFrame(empty, "path string, ms bigint").select(
+        "path", F.lit("").alias("body"), F.lit(0).cast("bigint").alias("size_bytes"),
+        F.timestamp_millis("ms").alias("arrived_at")))

@@ -31,3 +31,22 @@ def test_scan_sensor_dirs_and_pressure_means(spark, scratch):
     assert set(got) == {1, 2}
     assert math.isclose(got[1][0], 2.0) and math.isclose(got[1][1], 5.0)
     assert got[2][0] is None and math.isclose(got[2][1], 2.0)
+
+
+def test_zero_byte_files_keep_their_experiment(spark, scratch):
+    # Made-up recordings; experiment 2 has nothing but empty files.
+    root = os.path.join(scratch, "rig 7")
+    write(root, "Sensor1/row1.csv", "1,2,3")
+    write(root, "Sensor2/row1.csv", "4,5,6")
+    for name in ("Sensor1/row2.csv", "Sensor2/row2.csv", "Sensor2/_SUCCESS", "Sensor2/.row3.csv.crc"):
+        write(root, name, "")
+    os.utime(os.path.join(root, "Sensor1/row2.csv"), (1e9, 1e9))
+    os.utime(os.path.join(root, "Sensor1/row1.csv"), (1e9, 1e9))
+    files = scan_sensor_dirs(spark, root, ["Sensor1", "Sensor2"])
+    rows = {"/".join(r.path.split("/")[-2:]): r for r in files.collect()}
+    assert set(rows) == {"Sensor1/row1.csv", "Sensor2/row1.csv", "Sensor1/row2.csv", "Sensor2/row2.csv"}
+    empty, full = rows["Sensor1/row2.csv"], rows["Sensor1/row1.csv"]
+    assert (empty.body, empty.size_bytes, empty.arrived_at) == ("", 0, full.arrived_at)
+    assert empty.path == full.path.replace("row1", "row2")
+    got = {r["experiment_id"]: (r["p1"], r["p2"]) for r in feat.pressure_means(files).collect()}
+    assert got == {1: (2.0, 5.0), 2: (None, None)}
