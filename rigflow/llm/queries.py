@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigflow.llm import (
-    byte_bpe, decontamination, line_dedup, near_duplicates, quality_rules, sharding, token_files, toxicity, url_filters,
+    byte_bpe, collocations, decontamination, line_dedup, near_duplicates, quality_rules, sharding, similar_documents,
+    token_files, toxicity, url_filters,
 )
 from rigflow.session import join_path, run_dir, table_path
 
@@ -106,3 +107,13 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sharding.shard_by_bytes(documents, SHARDS).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group all documents that share most of their four-word shingles."""
+    return similar_documents.similar_documents(_table(spark, tables_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best two- and three-word phrases of each language."""
+    return collocations.find_collocations(_table(spark, tables_dir, "documents"))

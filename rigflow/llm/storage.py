@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rigflow.session import join_path, run_dir
 
@@ -18,4 +19,21 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-__all__ = ["saved"]
+def numbered(documents: DataFrame) -> DataFrame:
+    """Each document beside a number of its own (row, document), written so that the number stays."""
+    return saved(documents.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "keyed")
+
+
+#: A table of row numbers and a few more numbers that is sent to all executors has so many rows at most.
+SENT_ROWS = 1_000_000
+
+
+def join_rows(documents: DataFrame, rows: DataFrame, how: str = "inner") -> DataFrame:
+    """Join texts with the small columns of ``rows``, a saved table, by ``row``.
+
+    Up to a million rows travel to the texts; beyond that both sides are shuffled.
+    """
+    return documents.join(F.broadcast(rows) if rows.count() <= SENT_ROWS else rows, "row", how)
+
+
+__all__ = ["join_rows", "numbered", "saved"]

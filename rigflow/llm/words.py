@@ -134,6 +134,19 @@ def window_hashes(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(full[keep]), first
 
 
+def shingle_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
+    """The sorted distinct hashes of each text's windows of ``n`` words; none for texts without words."""
+    for _, data, offsets in text_chunks(texts):
+        hashes, first = window_hashes(split_words(data, offsets, NON_SPACE), n)
+        for a, b in zip(first[:-1], first[1:]):
+            yield np.unique(hashes[a:b])
+
+
+def set_hash(shingles: np.ndarray) -> int:
+    """One signed 64-bit hash of a whole set of shingles."""
+    return int(mix(shingles ^ np.uint64(len(shingles))).sum(dtype=np.uint64).astype(np.int64))
+
+
 def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most MAP_ROWS, which bounds what a task holds at once."""
     for batch in batches:
@@ -163,5 +176,5 @@ def with_text_columns(
     return documents.mapInArrow(run, schema)
 
 
-__all__ = ["ALPHANUMERIC", "CHUNK_BYTES", "NON_SPACE", "Words", "mix", "small_batches", "split_words", "text_chunks",
-           "window_hashes", "with_text_columns"]
+__all__ = ["ALPHANUMERIC", "CHUNK_BYTES", "NON_SPACE", "Words", "mix", "set_hash", "shingle_sets", "small_batches",
+           "split_words", "text_chunks", "window_hashes", "with_text_columns"]
