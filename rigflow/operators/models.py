@@ -2,8 +2,9 @@
 
 The models see the five features p1, p2, c1, c2, phase_difference, each divided
 by its sample standard deviation over all training-table rows (no centring),
-and a seeded hold-out split on the experiment key.  Fits use MLlib; only model
-parameters and p-by-p moment matrices ever reach the Spark driver.
+and a seeded hold-out split on the experiment key.  Penalised fits use MLlib,
+least squares merged triangular factors, and trees counts per bin; only these
+small summaries ever reach the Spark driver.
 """
 
 from __future__ import annotations
@@ -11,20 +12,16 @@ from __future__ import annotations
 import numpy as np
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import (
-    DecisionTreeRegressor,
-    GeneralizedLinearRegression,
-    LinearRegression,
-)
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigflow.functions.tokens import is_finite
+from rigflow.operators import least_squares, trees
 from rigflow.operators.features import file_features
 from rigflow.operators.labels import is_train
 from rigflow.schemas import FEATURES, TERMS
 
-TREE_SEED = 284
 SCALED = tuple(f"s_{f}" for f in FEATURES)
 
 
@@ -90,26 +87,6 @@ def with_split(df: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- fits
 
 
-def moment_matrix(df: DataFrame, features_col: str = "features", weight_col=None) -> np.ndarray:
-    """X'WX with a leading column of ones, aggregated on the executors.
-
-    A p-by-p matrix (here 6 by 6) is all that reaches the Spark driver; it decides
-    whether a least-squares minimiser is unique.
-    """
-    arr = vector_to_array(F.col(features_col))
-    p = len(FEATURES)
-    cols = [F.lit(1.0)] + [arr[i] for i in range(p)]
-    w = F.col(weight_col) if weight_col else F.lit(1.0)
-    sums = [F.sum(w * cols[i] * cols[j]).alias(f"m{i}_{j}") for i in range(p + 1) for j in range(i, p + 1)]
-    row = df.agg(*sums).collect()[0]
-    m = np.zeros((p + 1, p + 1))
-    for i in range(p + 1):
-        for j in range(i, p + 1):
-            v = row[f"m{i}_{j}"]
-            m[i, j] = m[j, i] = 0.0 if v is None else v
-    return m
-
-
 def centred_moments(df: DataFrame, features_col: str = "features", label_col: str = "label"):
     """Means, population covariances and label variance of the rows, in two passes.
 
@@ -142,18 +119,18 @@ def centred_moments(df: DataFrame, features_col: str = "features", label_col: st
     return n, xm, ym, cxx, cxy, float(second["vy"])
 
 
-def lasso_exact(df: DataFrame, reg: float = 0.01):
+def lasso_exact(df: DataFrame, reg: float = 0.01) -> least_squares.Fit | None:
     """Lasso iterated to convergence by coordinate descent on the moment matrix.
 
     Minimises (1/2n) sum (y - b0 - x.b)^2 + reg * sy * sum_j s_j |b_j|, with s_j
     and sy the population standard deviations of feature j and of the label.
-    Only the p-by-p moments reach the Spark driver.  Returns (intercept, coefficients).
+    Only the p-by-p moments reach the Spark driver.  None without rows.
     """
     n, xm, ym, cxx, cxy, vy = centred_moments(df)
     if n == 0:
-        return None, None
+        return None
     b = lasso_from_moments(cxx, cxy, reg * np.sqrt(max(vy, 0.0)))
-    return float(ym - xm @ b), b
+    return least_squares.Fit(float(ym - xm @ b), b)
 
 
 def lasso_from_moments(cxx: np.ndarray, cxy: np.ndarray, reg: float, tol: float = 1e-12, max_sweeps: int = 1_000_000):
@@ -172,110 +149,77 @@ def lasso_from_moments(cxx: np.ndarray, cxy: np.ndarray, reg: float, tol: float
     raise ArithmeticError(f"the lasso still moved by {moved} after {max_sweeps} sweeps")
 
 
-def is_full_rank(m: np.ndarray) -> bool:
-    """Whether a moment matrix has an inverse, whatever the units of its columns."""
-    if not np.all(np.isfinite(m)) or np.any(np.diag(m) <= 0):
-        return False
-    scale = np.sqrt(np.diag(m))
-    return int(np.linalg.matrix_rank(m / np.outer(scale, scale))) == m.shape[0]
+def coefficient_rows(spark: SparkSession, fitted: least_squares.Fit | None) -> DataFrame:
+    """(term, estimate) rows for the intercept and the five features; NULLs without a fit."""
+    values = [None] * len(TERMS) if fitted is None else [float(fitted.intercept), *map(float, fitted.coefficients)]
+    return spark.createDataFrame(list(zip(TERMS, values)), "term string, estimate double")
 
 
-def coefficient_rows(spark: SparkSession, intercept, coefficients) -> DataFrame:
-    """(term, estimate) rows for the intercept and the five features; NULLs when not given."""
-    if coefficients is None:
-        values = [None] * len(TERMS)
-    else:
-        values = [float(intercept)] + [float(c) for c in coefficients]
-    return spark.createDataFrame(list(zip(TERMS, values)), "term string, estimate double")
+def feature_array(features_col: str = "features") -> Column:
+    """The feature vector as an array."""
+    return vector_to_array(F.col(features_col))
 
 
-def fit_gaussian_glm(train: DataFrame):
-    """Gaussian family, identity link: ordinary least squares, with the linear predictor."""
-    glm = GeneralizedLinearRegression(
-        family="gaussian", link="identity", linkPredictionCol="link_prediction"
-    )
-    return glm.fit(train)
+def _linear(model) -> least_squares.Fit:
+    return least_squares.Fit(model.intercept, model.coefficients.toArray())
 
 
-def fit_ridge(train: DataFrame, reg: float = 0.01, max_iter: int = 10):
-    return LinearRegression(regParam=reg, elasticNetParam=0.0, maxIter=max_iter).fit(train)
+def fit_ridge(train: DataFrame, reg: float = 0.01, max_iter: int = 10) -> least_squares.Fit:
+    return _linear(LinearRegression(regParam=reg, elasticNetParam=0.0, maxIter=max_iter).fit(train))
 
 
-def fit_lasso(train: DataFrame, reg: float = 0.01, max_iter: int = 10, tol: float = 1e-6):
-    return LinearRegression(regParam=reg, elasticNetParam=1.0, maxIter=max_iter, tol=tol).fit(train)
+def fit_lasso(train: DataFrame, reg: float = 0.01, max_iter: int = 10, tol: float = 1e-6) -> least_squares.Fit:
+    return _linear(LinearRegression(regParam=reg, elasticNetParam=1.0, maxIter=max_iter, tol=tol).fit(train))
 
 
-def fit_weighted_least_squares(train: DataFrame, weight_col: str = "weight"):
-    """Unpenalised weighted least squares by the normal equations."""
-    lr = LinearRegression(solver="normal", regParam=0.0, weightCol=weight_col)
-    return lr.fit(train)
+def fit_gaussian_glm(train: DataFrame) -> least_squares.Fit | None:
+    """Gaussian family, identity link: ordinary least squares; None when the minimiser is not unique."""
+    return least_squares.fit(train, feature_array())
 
 
-def fit_tree(train: DataFrame, max_depth: int, seed: int = TREE_SEED):
-    """Regression tree: variance impurity, 32 bins, leaf variance as ``variance``."""
-    dt = DecisionTreeRegressor(
-        maxDepth=max_depth, maxBins=32, impurity="variance", seed=seed, varianceCol="variance"
-    )
-    return dt.fit(train)
+def fit_weighted_least_squares(train: DataFrame, weight_col: str = "weight") -> least_squares.Fit | None:
+    """Weighted least squares; rows without a finite positive weight are left out."""
+    usable = train.where(is_finite(F.col(weight_col)) & (F.col(weight_col) > 0))
+    return least_squares.fit(usable, feature_array(), weight=weight_col)
 
 
-def fit_unique_glm(train: DataFrame):
-    """The least-squares fit, or None when the minimiser is not unique."""
-    return fit_gaussian_glm(train) if is_full_rank(moment_matrix(train)) else None
+def fit_tree(train: DataFrame, max_depth: int) -> trees.Tree | None:
+    """Regression tree with at most 32 bins per feature; None without rows."""
+    return trees.fit(train, feature_array(), max_depth)
 
 
 def coefficient_inference(spark: SparkSession, train: DataFrame) -> DataFrame:
     """Estimate, standard error, t value and two-sided p-value per term of the OLS fit."""
-    schema = "term string, estimate double, std_error double, t_value double, p_value double"
-    moments = moment_matrix(train)
-    p = len(TERMS)
-    # the moment of the ones with themselves is the number of rows
-    if moments[0, 0] <= p or not is_full_rank(moments):
-        return spark.createDataFrame([(t, None, None, None, None) for t in TERMS], schema)
-    model = fit_gaussian_glm(train)
-    s = model.summary
-    # The summary lists the features first and the intercept last.
-    se = list(s.coefficientStandardErrors)
-    tv = list(s.tValues)
-    pv = list(s.pValues)
-    est = [float(model.intercept)] + [float(c) for c in model.coefficients.toArray()]
-    se = [se[-1]] + se[:-1]
-    tv = [tv[-1]] + tv[:-1]
-    pv = [pv[-1]] + pv[:-1]
-    rows = [(TERMS[i], est[i], float(se[i]), float(tv[i]), float(pv[i])) for i in range(p)]
-    return spark.createDataFrame(rows, schema)
-
-
-def weighted_coefficients(spark: SparkSession, train: DataFrame, weight_col: str = "weight") -> DataFrame:
-    """Weighted least-squares estimates; rows without a finite positive weight are left out."""
-    usable = train.where(is_finite(F.col(weight_col)) & (F.col(weight_col) > 0))
-    if not is_full_rank(moment_matrix(usable, weight_col=weight_col)):
-        return coefficient_rows(spark, None, None)
-    model = fit_weighted_least_squares(usable, weight_col)
-    return coefficient_rows(spark, model.intercept, model.coefficients.toArray())
+    fitted = fit_gaussian_glm(train)
+    rows = least_squares.inference(spark, fitted) if fitted and fitted.degrees else [(None,) * 4] * len(TERMS)
+    return spark.createDataFrame(
+        [(term, *row) for term, row in zip(TERMS, rows)],
+        "term string, estimate double, std_error double, t_value double, p_value double")
 
 
 # ---------------------------------------------------------------- scoring
 
 
-def score(model, test: DataFrame, name: str) -> DataFrame:
-    """Scored test rows: model, experiment_id, features, label, prediction, variance, link_prediction.
+def score(test: DataFrame, models: dict) -> DataFrame:
+    """Test rows scored by every model: model, experiment_id, features, label, prediction, variance, link_prediction.
 
-    Without a model every prediction is NULL.
+    ``models`` maps names to fits.  All of them are applied to a row in one
+    pass.  A missing fit (None) predicts NULL.  Trees add the variance of the
+    leaf's train labels, unpenalised fits their linear predictor.
     """
-    scored = model.transform(test) if model else test.withColumn("prediction", F.lit(None).cast("double"))
-    cols = scored.columns
-    return scored.select(
-        F.lit(name).alias("model"),
-        "experiment_id",
-        vector_to_array(F.col("features")).alias("features"),
-        "label",
-        "prediction",
-        (F.col("variance") if "variance" in cols else F.lit(None).cast("double")).alias("variance"),
-        (F.col("link_prediction") if "link_prediction" in cols else F.lit(None).cast("double")).alias(
-            "link_prediction"
-        ),
-    )
+    features = F.col("features")
+
+    def scored(name: str, model) -> Column:
+        none = F.lit(None).cast("double")
+        prediction = none if model is None else model.predict(features)
+        return F.struct(
+            F.lit(name).alias("model"), prediction.alias("prediction"),
+            (model.variance(features) if isinstance(model, trees.Tree) else none).alias("variance"),
+            (prediction if isinstance(model, least_squares.Fit) and model.degrees is not None else none).alias("link_prediction"))
+
+    rows = test.select("experiment_id", feature_array().alias("features"), "label")
+    return rows.select("*", F.explode(F.array(*(scored(*item) for item in models.items()))).alias("scored")).select(
+        "scored.model", "experiment_id", "features", "label", "scored.prediction", "scored.variance", "scored.link_prediction")
 
 
 def error_metrics(preds: DataFrame, by=("model",)) -> DataFrame:
@@ -302,9 +246,6 @@ def error_metrics(preds: DataFrame, by=("model",)) -> DataFrame:
 
 def tree_importances(spark: SparkSession, models: dict) -> DataFrame:
     """(max_depth, feature, importance) for fitted trees keyed by depth, zeros included."""
-    rows = []
-    for depth, model in sorted(models.items()):
-        imp = model.featureImportances.toArray()
-        for i, name in enumerate(FEATURES):
-            rows.append((int(depth), name, float(imp[i]) if i < len(imp) else 0.0))
+    rows = [(depth, name, float(share)) for depth, model in sorted(models.items())
+            for name, share in zip(FEATURES, model.importances() if model else [0.0] * len(FEATURES))]
     return spark.createDataFrame(rows, "max_depth int, feature string, importance double")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigflow.operators import features as feat
+from rigflow.operators import least_squares
 from rigflow.operators import models as mdl
 from rigflow.operators import tuning
 from rigflow.schemas import FEATURES
@@ -55,6 +56,12 @@ def scaled_features(spark: SparkSession, tables_dir: str, out=None) -> DataFrame
     return mdl.scaled_features(_training(spark, tables_dir, base))
 
 
+def _trees(train: DataFrame) -> dict:
+    """Trees of all depths, cut back from one fit of the deepest."""
+    deepest = mdl.fit_tree(train, max(TREE_DEPTHS))
+    return {d: deepest and deepest.cut_back(d) for d in TREE_DEPTHS}
+
+
 def save_fits(data: DataFrame, base: str) -> DataFrame:
     """Fit six regressors on the train rows of ``data``; save and return the scored test rows.
 
@@ -63,15 +70,12 @@ def save_fits(data: DataFrame, base: str) -> DataFrame:
     """
     train = data.where("is_train").persist()
     test = data.where("not is_train")
-    fitted = {f"tree_depth{d}": mdl.fit_tree(train, d) for d in TREE_DEPTHS}
-    fitted["gaussian_glm"] = mdl.fit_unique_glm(train)
+    fitted = {f"tree_depth{d}": tree for d, tree in _trees(train).items()}
+    fitted["gaussian_glm"] = mdl.fit_gaussian_glm(train)
     fitted["ridge"] = mdl.fit_ridge(train)
     fitted["lasso"] = mdl.fit_lasso(train)
     train.unpersist()
-    scored = None
-    for name, model in fitted.items():
-        part = mdl.score(model, test, name)
-        scored = part if scored is None else scored.unionByName(part)
+    scored = mdl.score(test, fitted)
     pred_path = join_path(base, "predictions")
     scored.write.partitionBy("model").parquet(pred_path)
     # The schema is declared so that an empty test split still reads back.
@@ -97,53 +101,41 @@ def gaussian_glm_fit(spark: SparkSession, tables_dir: str, out=None) -> DataFram
     """
     base = out or run_dir(spark, "gaussian_glm_fit")
     data = _scaled(spark, tables_dir, base)
-    model = mdl.fit_unique_glm(data.where("is_train"))
-    mdl.score(model, data.where("not is_train"), "gaussian_glm").write.parquet(join_path(base, "predictions"))
-    if model is None:
-        return mdl.coefficient_rows(spark, None, None)
-    return mdl.coefficient_rows(spark, model.intercept, model.coefficients.toArray())
+    model = mdl.fit_gaussian_glm(data.where("is_train"))
+    mdl.score(data.where("not is_train"), {"gaussian_glm": model}).write.parquet(join_path(base, "predictions"))
+    return mdl.coefficient_rows(spark, model)
 
 
 def ridge_fit(spark: SparkSession, tables_dir: str, out=None) -> DataFrame:
     """Ridge coefficients, penalty 0.01, at most 10 iterations."""
     data = _scaled(spark, tables_dir, out or run_dir(spark, "ridge_fit"))
-    model = mdl.fit_ridge(data.where("is_train"))
-    return mdl.coefficient_rows(spark, model.intercept, model.coefficients.toArray())
+    return mdl.coefficient_rows(spark, mdl.fit_ridge(data.where("is_train")))
 
 
 def lasso_fit(spark: SparkSession, tables_dir: str, out=None) -> DataFrame:
     """Lasso coefficients, penalty 0.01, at most 10 iterations."""
     data = _scaled(spark, tables_dir, out or run_dir(spark, "lasso_fit"))
-    model = mdl.fit_lasso(data.where("is_train"))
-    return mdl.coefficient_rows(spark, model.intercept, model.coefficients.toArray())
+    return mdl.coefficient_rows(spark, mdl.fit_lasso(data.where("is_train")))
 
 
 def lasso_converged(spark: SparkSession, tables_dir: str, out=None) -> DataFrame:
     """Lasso coefficients iterated to convergence (exact coordinate descent on the moments)."""
     data = _scaled(spark, tables_dir, out or run_dir(spark, "lasso_converged"))
-    intercept, coefficients = mdl.lasso_exact(data.where("is_train"))
-    return mdl.coefficient_rows(spark, intercept, coefficients)
+    return mdl.coefficient_rows(spark, mdl.lasso_exact(data.where("is_train")))
 
 
 def decision_tree_fit(spark: SparkSession, tables_dir: str, out=None, max_depth: int = 5) -> DataFrame:
     """Depth-5 tree scored on the test rows with the leaf's training-label variance."""
     data = _scaled(spark, tables_dir, out or run_dir(spark, "decision_tree_fit"))
     model = mdl.fit_tree(data.where("is_train"), max_depth)
-    scored = model.transform(data.where("not is_train"))
+    scored = mdl.score(data.where("not is_train"), {"tree": model})
     return scored.select("experiment_id", "label", "prediction", "variance")
 
 
 def tree_depth_sweep(spark: SparkSession, tables_dir: str, out=None) -> DataFrame:
     """Test metrics of trees of depth 3, 4 and 5 on one split."""
     data = _scaled(spark, tables_dir, out or run_dir(spark, "tree_depth_sweep"))
-    train = data.where("is_train")
-    test = data.where("not is_train")
-    scored = None
-    for d in TREE_DEPTHS:
-        part = mdl.fit_tree(train, d).transform(test).select(
-            F.lit(d).alias("max_depth"), "label", "prediction"
-        )
-        scored = part if scored is None else scored.unionByName(part)
+    scored = mdl.score(data.where("not is_train"), _trees(data.where("is_train"))).withColumnRenamed("model", "max_depth")
     m = mdl.error_metrics(scored, by=("max_depth",))
     return m.select(
         "max_depth", F.col("n").alias("n_test"), "mae", "rmse", "mse", "r2"
@@ -153,14 +145,13 @@ def tree_depth_sweep(spark: SparkSession, tables_dir: str, out=None) -> DataFram
 def tree_feature_importances(spark: SparkSession, tables_dir: str, out=None) -> DataFrame:
     """Impurity-reduction share of each feature in the depth 3, 4 and 5 trees."""
     data = _scaled(spark, tables_dir, out or run_dir(spark, "tree_feature_importances"))
-    train = data.where("is_train")
-    return mdl.tree_importances(spark, {d: mdl.fit_tree(train, d) for d in TREE_DEPTHS})
+    return mdl.tree_importances(spark, _trees(data.where("is_train")))
 
 
 def weighted_least_squares(spark: SparkSession, tables_dir: str, out=None) -> DataFrame:
     """Weighted least-squares coefficients using each label row's weight."""
     data = _scaled(spark, tables_dir, out or run_dir(spark, "weighted_least_squares"))
-    return mdl.weighted_coefficients(spark, data.where("is_train"))
+    return mdl.coefficient_rows(spark, mdl.fit_weighted_least_squares(data.where("is_train")))
 
 
 def coefficient_inference(spark: SparkSession, tables_dir: str, out=None) -> DataFrame:
@@ -179,15 +170,12 @@ def predict_unlabelled_flow(spark: SparkSession, tables_dir: str, out=None) -> D
         complete = complete.where(F.col(f).isNotNull())
     complete = _stage(complete, join_path(base, "features"))
     rows = labels.where(F.col("experiment_id").isNotNull() & F.col("label").isNotNull())
-    train = mdl.assemble(
-        rows.select("experiment_id", "label").join(complete, "experiment_id"), out="features"
-    )
+    train = rows.select("experiment_id", "label").join(complete, "experiment_id")
     targets = complete.join(rows.select("experiment_id"), "experiment_id", "left_anti")
-    if not mdl.is_full_rank(mdl.moment_matrix(train)):
-        return targets.select("experiment_id", F.lit(None).cast("double").alias("prediction"))
-    model = mdl.fit_gaussian_glm(train)
-    scored = model.transform(mdl.assemble(targets, out="features"))
-    return scored.select("experiment_id", "prediction")
+    features = F.array(*FEATURES)
+    model = least_squares.fit(train, features)
+    prediction = model.predict(features) if model else F.lit(None).cast("double")
+    return targets.select("experiment_id", prediction.alias("prediction"))
 
 
 def tune_penalties(spark: SparkSession, tables_dir: str, out=None) -> DataFrame:

@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from rigflow.functions.stats import correlation
-from rigflow.operators.models import is_full_rank
 from rigflow.schemas import SAMPLE_LOG_DDL
 from rigflow.streaming import sample_log
 from rigflow.operators import merge
@@ -185,15 +184,11 @@ def test_logger_streams_keep_late_rows_and_drop_late_repeats(spark, scratch):
     assert (mean.n_rows, mean.n_bad, mean["mean"]) == (3, 1, 2.5)
 
 
-def test_correlation_and_rank_do_not_depend_on_units(spark):
+def test_correlation_does_not_depend_on_units(spark):
     for size in (1e-90, 1.0, 1e160):
         x, y = ([size * v for v in values] for values in ((1.0, 2.0, 3.0, 5.0), (2.0, 1.0, 4.0, 4.0)))
         got = spark.createDataFrame([(x, y)], "x array<double>, y array<double>").select(correlation(F.col("x"), F.col("y"))).first()[0]
         assert abs(got - np.corrcoef([1, 2, 3, 5], [2, 1, 4, 4])[0, 1]) < 1e-12
-    rows = np.column_stack([np.ones(50), np.random.default_rng(1).random((50, 2)) * [1e9, 1e-6]])
-    assert is_full_rank(rows.T @ rows)
-    twice = np.column_stack([rows, 3 * rows[:, 1]])
-    assert not is_full_rank(twice.T @ twice)
 
 
 def test_unified_signals_and_experiment_features(spark, data_dir):
