@@ -9,16 +9,20 @@ under the session's shared checkpoint directory.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigflow.operators import features as feat
 from rigflow.operators import merge
 from rigflow.operators import signals as sig
-from rigflow.session import join_path, list_names, run_dir, write_text
+from rigflow.session import exists, join_path, list_names, run_dir, write_text
 from rigflow.sources import feature_folders as ff
 from rigflow.sources import tables
 
+PHASE_TABLE_DDL = "experiment_id bigint, phase_delta double, run string"
+
 
 def _out(spark: SparkSession, out, job: str) -> str:
     return out or run_dir(spark, job)
@@ -146,24 +150,29 @@ def first_labelled_experiments(spark: SparkSession, tables_dir: str, n: int = 2)
     )
 
 
-def covariance_phases(spark: SparkSession, tables_dir: str, table=None, out=None) -> DataFrame:
+def covariance_phases(spark: SparkSession, tables_dir: str, table=None, out=None, run=None) -> DataFrame:
     """Covariance phase of labelled experiments, appended to a typed feature table.
 
     The full result (experiment_id, n, covariance, phase_delta) is staged under
-    ``out``; its (experiment_id, phase_delta) rows are appended to ``table``
-    (by default ``<out>/phase_table``), which keeps its declared types.
+    a new folder of ``out``; its (experiment_id, phase_delta) rows are appended
+    to ``table`` (by default ``<out>/phase_table``), marked with the name of the
+    ``run``.  A run that was stopped and is repeated under its name adds only
+    what is missing, so the table holds each of its rows once.
     """
     base = _out(spark, out, "covariance_phases")
     result = sig.covariance_phases(
         tables.signal_files(spark, tables_dir), tables.flow_labels(spark, tables_dir)
     )
-    stage = join_path(base, "result")
+    name = uuid.uuid4().hex[:12]
+    stage = join_path(base, f"result-{name}")
     result.write.parquet(stage)
     staged = spark.read.parquet(stage)
     target = table or join_path(base, "phase_table")
-    staged.select(
-        F.col("experiment_id").cast("bigint"), F.col("phase_delta").cast("double")
-    ).write.mode("append").parquet(target)
+    rows = staged.select(F.col("experiment_id").cast("bigint"), F.col("phase_delta").cast("double"))
+    if run and exists(spark, target):
+        done = spark.read.schema(PHASE_TABLE_DDL).parquet(target).where(F.col("run") == run)
+        rows = rows.join(done.select("experiment_id"), "experiment_id", "left_anti")
+    rows.withColumn("run", F.lit(run or name)).write.mode("append").partitionBy("run").parquet(target)
     return staged
 
 

@@ -45,12 +45,15 @@ def unified_signals(spark: SparkSession, tables_dir: str, out=None) -> DataFrame
 
 
 def experiment_features(spark: SparkSession, tables_dir: str, out=None) -> DataFrame:
-    """Write the five features of every experiment of both recording paths and return them."""
-    path = join_path(out or run_dir(spark, "experiment_features"), "features")
-    uni.experiment_features(
-        tables.signal_files(spark, tables_dir), tables.sample_log(spark, tables_dir)
-    ).write.parquet(path)
-    return spark.read.parquet(path)
+    """Write the five features of every experiment of both recording paths and return them.
+
+    The logged signals are stored as ``blocks`` first.
+    """
+    base = out or run_dir(spark, "experiment_features")
+    slog.signal_blocks(tables.sample_log(spark, tables_dir)).write.parquet(join_path(base, "blocks"))
+    blocks = spark.read.parquet(join_path(base, "blocks"))
+    uni.experiment_features(tables.signal_files(spark, tables_dir), blocks).write.parquet(join_path(base, "features"))
+    return spark.read.parquet(join_path(base, "features"))
 
 
 def _whole_log(spark: SparkSession, tables_dir: str) -> DataFrame:

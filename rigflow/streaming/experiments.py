@@ -99,6 +99,8 @@ def _state_function(emit_training_rows: bool):
         y = np.asarray(y, dtype=np.float64)
         if len(x) != len(y) or len(x) < 2 or x.min() == x.max() or y.min() == y.max():
             return None
+        # powers of two keep the squares of very large and small signals in range
+        x, y = (v / 2.0 ** np.floor(np.log2(np.abs(v).max())) for v in (x, y))
         dx = x - x.sum() / len(x)
         dy = y - y.sum() / len(y)
         r = float((dx * dy).sum() / np.sqrt((dx * dx).sum() * (dy * dy).sum()))
