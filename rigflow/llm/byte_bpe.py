@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import base64
 import heapq
-import unicodedata
 from functools import lru_cache
 
 import numpy as np
@@ -26,8 +25,6 @@ from pyspark.sql import DataFrame
 
 from rigflow.llm.words import text_chunks, with_text_columns
 
-#: Characters of the property White_Space.
-WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 #: Merged pieces that a worker keeps.
 CACHE_PIECES = 200_000
 #: Pieces of up to so many bytes are merged without a heap.
@@ -88,12 +85,16 @@ def _composition() -> tuple[np.ndarray, np.ndarray]:
 
 @lru_cache(1)
 def _character_classes() -> np.ndarray:
+    """Classes of all code points as the tiktoken library knows them, whose tables may be newer than Python's."""
+    from tiktoken import Encoding
+
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
     table = np.full(0x110000, SYMBOL, np.uint8)
-    for code in range(0x110000):
-        major = unicodedata.category(chr(code))[0]
-        if major in "LN":
-            table[code] = LETTER if major == "L" else NUMBER
-    table[WHITE_SPACE] = SPACE
+    for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\s+")):
+        # what the pattern does not match is left out
+        matching = Encoding("classes", pat_str=pattern, mergeable_ranks={bytes([k]): k for k in range(256)}, special_tokens={})
+        found = bytes(matching.encode_ordinary(everything)).decode()
+        table[np.frombuffer(found.encode("utf-32-le"), np.uint32)] = kind
     return table
 
 

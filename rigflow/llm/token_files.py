@@ -19,7 +19,7 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
-from unicodedata import is_normalized
+from unicodedata import category, is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +40,14 @@ CACHE_WORDS = 1_000_000
 _RUNS = re.compile(r"[^\W\d_]+|[\W\d_]+")
 
 
+@lru_cache(1)
+def _unsafe() -> re.Pattern:
+    """Characters that keep a word whole: a capital whose small form has a mark of its own, and those unknown to Python."""
+    unknown = np.array([category(chr(k)) == "Cn" for k in range(0x110000)])
+    edges = np.flatnonzero(np.diff(unknown, prepend=False, append=False)).reshape(-1, 2)
+    return re.compile("[\u0130" + "".join(f"{chr(a)}-{chr(b - 1)}" for a, b in edges.tolist()) + "]")
+
+
 def pack(ids: np.ndarray) -> np.ndarray:
     """Code unsigned 64-bit ids as Simple-8b words, each as full as its ids allow."""
     ids = np.asarray(ids, np.uint64)
@@ -125,13 +133,14 @@ class WordEncoder(dict):
 
     def _add(self, words: set[str]) -> None:
         """Encode new words by way of their runs of letters and of other characters."""
-        runs = {w: _RUNS.findall(w) for w in words if not w.isalpha() and "'" not in w and is_normalized("NFC", w)}
+        runs = {w: _RUNS.findall(w) for w in words if not w.isalpha() and "'" not in w and (
+            w.isascii() or is_normalized("NFC", w) and not _unsafe().search(w))}
         self._encode(words.difference(runs).union(chain.from_iterable(runs.values())).difference(self))
         self.update((w, b"".join(map(self.__getitem__, parts))) for w, parts in runs.items())
 
     def _encode(self, words: set[str]) -> None:
         """Encode all-letter words in one go, and cut their ids after each last token; others one by one."""
-        plain = [w for w in words if w.isalpha()]
+        plain = [w for w in words if w.isalpha() and "\u0130" not in w]
         ids = np.array(array("I", self.tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids), "<u4")
         ends = np.flatnonzero(self.ends_word[ids]) + 1
         if len(ends) != len(plain):  # a letter for Python that the tokenizer splits off

@@ -51,6 +51,11 @@ class Segments(NamedTuple):
     first: np.ndarray
 
 
+def _apart(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same texts with a blank between neighbours, so that no n-gram reaches into another text."""
+    return np.insert(data, offsets[1:-1], 0x20), offsets + np.minimum(np.arange(len(offsets)), len(offsets) - 2)
+
+
 def _segments(data: np.ndarray, offsets: np.ndarray) -> Segments:
     words = split_words(data, offsets, ALPHANUMERIC)
     counts = np.diff(words.first)
@@ -90,6 +95,7 @@ def score_texts(texts: pa.Array, model: Model) -> np.ndarray:
     """Probability that each text is toxic; texts without words get that of an empty bag."""
     scores = [np.zeros(0)]
     for _, data, offsets in text_chunks(texts):
+        data, offsets = _apart(data, offsets)
         segments = _segments(data, offsets)
         total, count = np.zeros(len(data)), np.zeros(len(data), np.int64)
         for bucket, inside in _ngrams(data):
@@ -113,6 +119,7 @@ def train(texts: pa.Array, toxic: np.ndarray, toxic_share: float) -> Model:
     """
     buckets, per_text = [], []
     for _, data, offsets in text_chunks(texts, TRAIN_CHUNK):
+        data, offsets = _apart(data, offsets)
         segments = _segments(data, offsets)
         grams = _ngrams(data)
         inside = np.stack([i for _, i in grams], 1)

@@ -13,14 +13,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 #: Bytes of text handled at once inside a task; bounds the temporary arrays.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 250_000
 
-#: Rows that a map over texts handles at once.
-MAP_ROWS = 1000
+#: Rows that a map over texts handles at once, and their bytes unless one row has more.
+MAP_ROWS, MAP_BYTES = 1000, 4_000_000
 
 _RNG = np.random.default_rng(20240229)
 _ODD = _RNG.integers(1 << 62, 1 << 63, dtype=np.uint64) | np.uint64(1)
@@ -148,10 +149,18 @@ def set_hash(shingles: np.ndarray) -> int:
 
 
 def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most MAP_ROWS, which bounds what a task holds at once."""
+    """The same rows in batches of bounded length and size, which bounds what a task holds at once."""
     for batch in batches:
-        for row in range(0, len(batch), MAP_ROWS):
-            yield batch.slice(row, MAP_ROWS)
+        sizes = np.zeros(len(batch), np.int64)
+        for column in batch.columns:
+            if pa.types.is_string(column.type) or pa.types.is_binary(column.type) or pa.types.is_large_string(column.type):
+                sizes += pc.binary_length(column).fill_null(0).to_numpy(zero_copy_only=False)
+        ends, row = np.cumsum(sizes), 0
+        while row < len(batch):
+            full = int(np.searchsorted(ends, ends[row] - sizes[row] + MAP_BYTES, "right"))
+            last = min(max(full, row + 1), row + MAP_ROWS)
+            yield batch.slice(row, last - row)
+            row = last
 
 
 def with_text_columns(
