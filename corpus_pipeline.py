@@ -15,19 +15,31 @@ from rigflow.llm.storage import saved
 from rigflow.session import table_path
 
 
-def _with_lengths(docs: DataFrame) -> DataFrame:
-    """Bring ``n_chars`` up to date after a change of texts; a null text has none."""
-    return docs.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else docs
+def _held(docs: DataFrame) -> DataFrame:
+    """The documents with all columns but id and text in one, so that no operator's columns can clash with them."""
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *others).alias("others"))
+
+
+def _released(held: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again; ``n_chars`` follows the text, and a null text has none."""
+
+    def column(name: str) -> F.Column:
+        if name == "n_chars":
+            return F.length("text").cast("bigint")
+        return F.col(name) if name in ("doc_id", "text") else F.col("others")[name]
+
+    return held.select(*(column(c).alias(c) for c in docs.columns))
 
 
 def quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass all quality rules."""
-    return quality_rules.judge(docs).where("kept").select(docs.columns)
+    return _released(quality_rules.judge(_held(docs)).where("kept"), docs)
 
 
 def lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without the lines that many of them share."""
-    return _with_lengths(line_dedup.drop_repeated_lines(docs).select(docs.columns))
+    return _released(line_dedup.drop_repeated_lines(_held(docs)), docs)
 
 
 def duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -38,8 +50,8 @@ def duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without passages of the benchmark."""
     benchmark = spark.read.parquet(table_path(tables_dir, "benchmark"))
-    found = decontamination.find_benchmark_passages(docs, benchmark)
-    return _with_lengths(decontamination.remove_passages(found).select(docs.columns))
+    found = decontamination.find_benchmark_passages(_held(docs), benchmark)
+    return _released(decontamination.remove_passages(found), docs)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
