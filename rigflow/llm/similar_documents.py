@@ -2,9 +2,10 @@
 
 Comparing every document with every other is never needed:
 
-1. Documents that agree in the smallest hashes of their sets are compared with
-   one centre each.  This finds most links among near copies, and the documents
-   that it connects become one group.  All others are groups of their own.
+1. Documents that agree in the smallest hashes of their sets gather around one
+   centre.  Each is compared with the centre and with its neighbours in a block.
+   This finds most links among near copies, and the documents that it connects
+   become one group.  All others are groups of their own.
 2. The matrix tells which shingles each group holds.  Only the rarest shingles
    of a document are entered: two documents that are alike enough share one of
    them, and each entry says how large the other document may be.  Groups that
@@ -88,41 +89,52 @@ def _shingle_counts(docs: DataFrame) -> np.ndarray:
 
 
 def _alike(group: pa.Table) -> pa.Table:
-    """Links between the documents that look for a group (``asks``) and the group's members, all in one block."""
-    texts, asks = group["text"].combine_chunks(), group["asks"].to_numpy()
+    """Links that connect the documents that look for a group (``asks``) with the group's members (``held``), all in one block."""
+    asks, held = (group[c].to_numpy(zero_copy_only=False) for c in ("asks", "held"))
     nodes = group["set_hash"].to_numpy()
-    sets = list(shingle_sets(texts, SHINGLE_WORDS))
-    inside = [k for k in range(len(sets)) if not asks[k]]
+    sets = list(shingle_sets(group["text"].combine_chunks(), SHINGLE_WORDS))
+    inside = np.flatnonzero(held)
+    _, labels = np.unique(nodes, return_inverse=True)
     links = []
-    if inside:
+    if len(inside):
         sizes = np.array([len(sets[k]) for k in inside])
         union, place = np.unique(np.concatenate([sets[k] for k in inside]), return_inverse=True)
         first = np.cumsum(sizes) - sizes
+        own = np.zeros(len(union), np.int64)
         for k in np.flatnonzero(asks):
+            if (labels[inside] == labels[k]).all():
+                continue
             at = np.minimum(np.searchsorted(union, sets[k]), len(union) - 1)
-            held = union[at] == sets[k]
-            if 100 * held.sum() < PERCENT * len(sets[k]):
+            at = at[union[at] == sets[k]]
+            if 100 * len(at) < PERCENT * len(sets[k]):
                 continue
-            own = np.zeros(len(union), np.int64)
-            own[at[held]] = 1
+            own[at] = 1
             shared = np.add.reduceat(own[place], first)
-            alike = 100 * shared >= PERCENT * (sizes + len(sets[k]) - shared)
-            links += [(nodes[k], nodes[inside[m]]) for m in np.flatnonzero(alike) if nodes[inside[m]] != nodes[k]]
+            own[at] = 0
+            alike = inside[100 * shared >= PERCENT * (sizes + len(sets[k]) - shared)]
+            # one link to each part that is not connected yet
+            parts, which = np.unique(labels[alike], return_index=True)
+            links += [(nodes[k], nodes[m]) for part, m in zip(parts, alike[which]) if part != labels[k]]
+            labels[np.isin(labels, parts)] = labels[k]
     return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
-def _opened(docs: DataFrame, members: DataFrame, asking: DataFrame) -> DataFrame:
-    """Links (a, b) between ``asking`` and ``members`` (grp, row, set_hash) of the same group."""
+def _opened(docs: DataFrame, members: DataFrame, asking: DataFrame, among: bool = False) -> DataFrame:
+    """Links (a, b) that connect ``asking`` and ``members`` (grp, row, set_hash) of the same group.
+
+    With ``among``, members of a block are compared with each other too.
+    """
     counts = members.groupBy("grp").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).join(
         asking.groupBy("grp").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("rounds")), "grp")
 
-    def dealt(rows: DataFrame, own: str, other: str, asks: bool) -> DataFrame:
+    def dealt(rows: DataFrame, own: str, other: str, asks: bool, held: bool) -> DataFrame:
         """Each row in its own part along one side, and in all parts along the other."""
         return rows.join(counts, "grp").select(
-            "row", "set_hash", "grp", F.lit(asks).alias("asks"), F.pmod(F.xxhash64("row"), F.col(own)).cast("int").alias(own),
+            "row", "set_hash", "grp", F.lit(asks).alias("asks"), F.lit(held).alias("held"),
+            F.pmod(F.xxhash64("row"), F.col(own)).cast("int").alias(own),
             F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other))
 
-    parts = saved(dealt(members, "blocks", "rounds", False).unionByName(dealt(asking, "rounds", "blocks", True)), "blocks")
+    parts = saved(dealt(members, "blocks", "rounds", among, True).unionByName(dealt(asking, "rounds", "blocks", True, False)), "blocks")
     return join_rows(docs.select("row", "text"), parts).groupBy("grp", "blocks", "rounds").applyInArrow(
         _alike, "a bigint, b bigint")
 
@@ -182,7 +194,7 @@ def similar_documents(documents: DataFrame) -> DataFrame:
         "centre.set_hash <> set_hash"), "stars")
     near = saved(_opened(
         docs, stars.selectExpr("centre.set_hash grp", "row", "set_hash"),
-        stars.selectExpr("centre.set_hash grp", "centre.row row", "centre.set_hash set_hash").distinct()), "near")
+        stars.selectExpr("centre.set_hash grp", "centre.row row", "centre.set_hash set_hash").distinct(), among=True), "near")
 
     roots = saved(connected_components(near).withColumnRenamed("node", "set_hash"), "roots")
     grouped = classes.join(roots, "set_hash", "left").withColumn("root", F.coalesce("root", "set_hash"))
