@@ -119,7 +119,6 @@ def train(texts: pa.Array, toxic: np.ndarray, toxic_share: float) -> Model:
     """
     buckets, per_text = [], []
     for _, data, offsets in text_chunks(texts, TRAIN_CHUNK):
-        data, offsets = _apart(data, offsets)
         segments = _segments(data, offsets)
         grams = _ngrams(data)
         inside = np.stack([i for _, i in grams], 1)
