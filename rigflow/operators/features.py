@@ -27,7 +27,7 @@ from rigflow.operators.recordings import (
     recording_files,
     with_signal,
 )
-from rigflow.schemas import C_CHANNELS, CHANNELS, PRESSURE_CHANNELS
+from rigflow.schemas import C_CHANNELS, CHANNELS, FEATURES, PRESSURE_CHANNELS
 
 S1, S2, S3, S4 = CHANNELS
 
@@ -134,8 +134,8 @@ def phase_differences(files: DataFrame) -> DataFrame:
 def file_features(files: DataFrame, require_all: bool = True) -> DataFrame:
     """All five features per experiment in one pass over the files.
 
-    Returns experiment_id, p1, p2, c1, c2, phase_difference and, per channel,
-    ``has_<channel>``.  With ``require_all`` only experiments with files in all
+    Returns experiment_id, p1, p2, c1, c2, phase_difference, ``arrived_at`` (of
+    the experiment's last file) and, per channel, ``has_<channel>``.  With ``require_all`` only experiments with files in all
     four channels are kept.
     """
     per_file = with_signal(recording_files(files, CHANNELS))
@@ -148,8 +148,9 @@ def file_features(files: DataFrame, require_all: bool = True) -> DataFrame:
         F.when(is_pressure, array_mean(_valid_samples())).alias("mean"),
         fft_peak(F.when(is_c, _valid_samples())).alias("fft"),
         F.when(is_c, _valid_samples()).alias("sig"),
+        "arrived_at",
     )
-    values = {"mean": F.col("mean"), "fft": F.col("fft"), "sig": F.col("sig")}
+    values = {"mean": F.col("mean"), "fft": F.col("fft"), "sig": F.col("sig"), "arrived": F.col("arrived_at")}
     wide = pivot_channels(per_file, CHANNELS, values)
     if require_all:
         wide = wide.where(has_file(S1) & has_file(S2) & has_file(S3) & has_file(S4))
@@ -162,5 +163,11 @@ def file_features(files: DataFrame, require_all: bool = True) -> DataFrame:
         channel_value(S3, "fft").alias("c1"),
         channel_value(S4, "fft").alias("c2"),
         phase_from_correlation(correlation(x, y)).alias("phase_difference"),
+        F.greatest(*[channel_value(ch, "arrived") for ch in CHANNELS]).alias("arrived_at"),
         *[has_file(ch).alias(f"has_{ch}") for ch in CHANNELS],
     )
+
+
+def with_all_features(features: DataFrame) -> DataFrame:
+    """The rows whose five features are all known."""
+    return features.where(" and ".join(f"{f} is not null" for f in FEATURES))

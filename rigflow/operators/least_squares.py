@@ -43,50 +43,86 @@ def _merged(triangle: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return np.linalg.qr(np.vstack([triangle, rows]), mode="r")
 
 
-def _triangle(rows: DataFrame) -> tuple[np.ndarray, int]:
-    """The triangle and the number of ``rows`` (an array ``row`` of one length)."""
-    kind = "triangle binary, n bigint"
+class Factor(NamedTuple):
+    """What is left of any number of rows: their triangle, their number, and the values they are measured from."""
 
-    def table(triangle: np.ndarray, n: int) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([triangle.tobytes()]), pa.array([n])], ["triangle", "n"])
+    triangle: np.ndarray
+    n: int
+    origin: np.ndarray  # of each feature, then of the label
+
+    def merged(self, other: Factor) -> Factor:
+        """The factor of the rows of both, which must have one origin."""
+        return Factor(_merged(self.triangle, other.triangle), self.n + other.n, self.origin)
+
+    def mean_label(self) -> float:
+        return float(self.triangle[0, -1] / self.triangle[0, 0] + self.origin[-1])
+
+
+def factors(rows: DataFrame, features: Column, origin: np.ndarray, label: str = "label", weight: str | None = None,
+            by: Column | None = None) -> dict[int, Factor]:
+    """The factor of the rows of each group ``by``, a number with few values; all rows are group 0 without it.
+
+    ``origin`` holds a value near those of each feature and of the label.
+    """
+    width = len(origin) + 1
+    kind = "key bigint, triangle binary, n bigint"
+    root = F.sqrt(F.col(weight)) if weight else F.lit(1.0)
+    values = [*(features[j] for j in range(width - 2)), F.col(label)]
+    row = F.array(root, *(root * (value - F.lit(float(start))) for value, start in zip(values, origin)))
+
+    def table(found: dict[int, tuple[np.ndarray, int]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(list(found), pa.int64()), pa.array([r.tobytes() for r, _ in found.values()], pa.binary()),
+             pa.array([n for _, n in found.values()], pa.int64())], ["key", "triangle", "n"])
+
+    def add(found: dict[int, tuple[np.ndarray, int]], key: int, more: np.ndarray, count: int) -> None:
+        triangle, n = found.get(key, (np.zeros((0, width)), 0))
+        found[key] = _merged(triangle, more), n + count
 
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        triangle, n = np.zeros((0, width)), 0
+        found: dict[int, tuple[np.ndarray, int]] = {}
         for batch in batches:
-            if len(batch):
-                values = batch.column("row").flatten().to_numpy(zero_copy_only=False)
-                triangle, n = _merged(triangle, values.reshape(len(batch), width)), n + len(batch)
-        if n:
-            yield table(triangle, n)
+            keys = batch.column("key").to_numpy()
+            numbers = batch.column("row").flatten().to_numpy(zero_copy_only=False).reshape(len(batch), width)
+            for key in np.unique(keys).tolist():
+                own = numbers[keys == key]
+                add(found, key, own, len(own))
+        yield table(found)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        triangle, n = np.zeros((0, width)), 0
+        found: dict[int, tuple[np.ndarray, int]] = {}
         for batch in batches:
-            for packed, rows in zip(batch.column("triangle").to_pylist(), batch.column("n").to_pylist()):
-                triangle, n = _merged(triangle, np.frombuffer(packed).reshape(-1, width)), n + rows
-        if n:
-            yield table(triangle, n)
-
-    width = len(FEATURES) + 2
-    triangle, n = np.zeros((width, width)), 0
-    for part in rows.mapInArrow(reduce, kind).repartition(MERGERS).mapInArrow(merge, kind).collect():
-        triangle, n = _merged(triangle, np.frombuffer(part["triangle"]).reshape(-1, width)), n + part["n"]
-    return triangle, n
+            for key, packed, n in zip(*(column.to_pylist() for column in batch.columns)):
+                add(found, key, np.frombuffer(packed).reshape(-1, width), n)
+        yield table(found)
+
+    key = (F.lit(0) if by is None else by).cast("bigint").alias("key")
+    parts = rows.select(key, row.alias("row")).mapInArrow(reduce, kind).repartition(MERGERS).mapInArrow(merge, kind)
+    out: dict[int, Factor] = {}
+    for part in parts.collect():
+        known = out.get(part["key"], Factor(np.zeros((width, width)), 0, np.asarray(origin, float)))
+        out[part["key"]] = known.merged(Factor(np.frombuffer(part["triangle"]).reshape(-1, width), part["n"], known.origin))
+    return out
 
 
-def fit(rows: DataFrame, features: Column, label: str = "label", weight: str | None = None) -> Fit | None:
-    """The linear function with the least (weighted) squared error, or None if it is not unique.
+def factor(rows: DataFrame, features: Column, label: str = "label", weight: str | None = None,
+           width: int = len(FEATURES)) -> Factor | None:
+    """The factor of all ``rows``, measured from their smallest values; None without rows.
 
-    ``features`` is an array of the model's features.  Weights must be positive.
+    ``features`` is an array of ``width`` features.  Weights must be positive.
     """
-    p = len(FEATURES)
-    least = rows.agg(*(F.min(features[j]).alias(f"x{j}") for j in range(p)), F.min(label).alias("y")).first()
-    if least["y"] is None:
+    least = rows.agg(*(F.min(features[j]).alias(f"x{j}") for j in range(width)), F.min(label).alias("y")).first()
+    return None if least["y"] is None else factors(rows, features, np.array(least, float), label, weight)[0]
+
+
+def solve(found: Factor | None, columns: list[int] | None = None) -> Fit | None:
+    """The linear function of the features (or only those at ``columns``) with the least squared error, or None if it is not unique."""
+    if found is None:
         return None
-    origin, y0 = np.array(least[:p]), least["y"]
-    root = F.sqrt(F.col(weight)) if weight else F.lit(1.0)
-    row = [root, *(root * (features[j] - F.lit(float(origin[j]))) for j in range(p)), root * (F.col(label) - F.lit(float(y0)))]
-    r, n = _triangle(rows.select(F.array(*row).alias("row")))
+    r, n, origin, y0 = found.triangle, found.n, found.origin[:-1], found.origin[-1]
+    if columns is not None:
+        r, origin = np.linalg.qr(r[:, [0, *(j + 1 for j in columns), -1]], mode="r"), origin[columns]
+    p = len(origin)
     x, xy = r[1 : p + 1, 1 : p + 1], r[1 : p + 1, p + 1]
     spread = np.sqrt((x**2).sum(0))
     if n <= p or not np.isfinite(r).all() or (spread <= DEPENDENT * np.sqrt((r[: p + 1, 1 : p + 1] ** 2).sum(0))).any():
@@ -106,6 +142,12 @@ def fit(rows: DataFrame, features: Column, label: str = "label", weight: str | N
     return Fit(float(intercept), coefficients, degrees, noise * np.sqrt((terms**2).sum(1)))
 
 
+def fit(rows: DataFrame, features: Column, label: str = "label", weight: str | None = None,
+        width: int = len(FEATURES)) -> Fit | None:
+    """The linear function with the least (weighted) squared error, or None if it is not unique."""
+    return solve(factor(rows, features, label, weight, width))
+
+
 def inference(spark: SparkSession, fitted: Fit) -> list[tuple[float, float, float, float]]:
     """Estimate, standard error, t value and two-sided p-value of the intercept and each coefficient."""
     student = spark.sparkContext._jvm.org.apache.commons.math3.distribution.TDistribution(float(fitted.degrees))
@@ -117,4 +159,4 @@ def inference(spark: SparkSession, fitted: Fit) -> list[tuple[float, float, floa
     return out
 
 
-__all__ = ["Fit", "fit", "inference"]
+__all__ = ["Factor", "Fit", "factor", "factors", "fit", "inference", "solve"]

@@ -9,6 +9,8 @@ small summaries ever reach the Spark driver.
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -188,6 +190,18 @@ def fit_tree(train: DataFrame, max_depth: int) -> trees.Tree | None:
     return trees.fit(train, feature_array(), max_depth)
 
 
+def fit_all(rows: DataFrame) -> dict:
+    """The seven models of reports by name, fitted on unscaled training-table ``rows``; all None without rows."""
+    train = assemble(rows, out="features").persist()
+    deepest = fit_tree(train, 5)
+    fitted = {f"tree_depth{d}": deepest and deepest.cut_back(d) for d in (3, 4, 5)}
+    fitted["gaussian_glm"] = fit_gaussian_glm(train)
+    fitted["weighted_ls"] = fit_weighted_least_squares(train)
+    fitted["ridge"], fitted["lasso"] = (fit_ridge(train), fit_lasso(train)) if deepest else (None, None)
+    train.unpersist()
+    return fitted
+
+
 def coefficient_inference(spark: SparkSession, train: DataFrame) -> DataFrame:
     """Estimate, standard error, t value and two-sided p-value per term of the OLS fit."""
     fitted = fit_gaussian_glm(train)
@@ -197,6 +211,35 @@ def coefficient_inference(spark: SparkSession, train: DataFrame) -> DataFrame:
         "term string, estimate double, std_error double, t_value double, p_value double")
 
 
+def save_models(spark: SparkSession, models: dict, path: str) -> None:
+    """Write fitted models by name as a small table; missing fits (None) are kept as such."""
+
+    def definition(model) -> str | None:
+        if model is None:
+            return None
+        if isinstance(model, trees.Tree):
+            return json.dumps({"nodes": [[k, *node] for k, node in model.nodes.items()]})
+        return json.dumps(model._asdict(), default=np.ndarray.tolist)
+
+    rows = [(name, definition(model)) for name, model in models.items()]
+    spark.createDataFrame(rows, "model string, definition string").coalesce(1).write.parquet(path)
+
+
+def load_models(spark: SparkSession, path: str) -> dict:
+    """The models that ``save_models`` has written, with the same predictions."""
+
+    def restored(values: dict | None):
+        if values is None:
+            return None
+        if "nodes" in values:
+            return trees.Tree({k: trees.Node(*node) for k, *node in values["nodes"]})
+        errors = values["std_errors"]
+        return least_squares.Fit(values["intercept"], np.array(values["coefficients"]), values["degrees"],
+                                 None if errors is None else np.array(errors))
+
+    return {row["model"]: restored(json.loads(row["definition"] or "null")) for row in spark.read.parquet(path).collect()}
+
+
 # ---------------------------------------------------------------- scoring
 
 

@@ -113,9 +113,10 @@ def c_channel_positions(log: DataFrame, *within: str) -> DataFrame:
     """One row per (experiment_id, sample_idx) with the values x of Sensor3 and y of Sensor4.
 
     ``has_x`` and ``has_y`` tell whether the channel has the position; its value
-    is resolved as in :func:`positions`.  One grouping serves both channels.
+    is resolved as in :func:`positions`.  ``logged_at`` is the earliest of the
+    position's rows.  One grouping serves both channels.
     """
-    aggs, columns = [], []
+    aggs, columns = [F.min("logged_at").alias("logged_at")], ["logged_at"]
     for ch, name in ((S3, "x"), (S4, "y")):
         value = F.when(F.col("channel") == ch, F.col("value"))
         aggs += [
