@@ -40,14 +40,6 @@ CACHE_WORDS = 1_000_000
 _RUNS = re.compile(r"[^\W\d_]+|[\W\d_]+")
 
 
-@lru_cache(1)
-def _unsafe() -> re.Pattern:
-    """Characters that keep a word whole: a capital whose small form has a mark of its own, and those unknown to Python."""
-    unknown = np.array([category(chr(k)) == "Cn" for k in range(0x110000)])
-    edges = np.flatnonzero(np.diff(unknown, prepend=False, append=False)).reshape(-1, 2)
-    return re.compile("[\u0130" + "".join(f"{chr(a)}-{chr(b - 1)}" for a, b in edges.tolist()) + "]")
-
-
 def pack(ids: np.ndarray) -> np.ndarray:
     """Code unsigned 64-bit ids as Simple-8b words, each as full as its ids allow."""
     ids = np.asarray(ids, np.uint64)
@@ -132,9 +124,14 @@ class WordEncoder(dict):
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
 
     def _add(self, words: set[str]) -> None:
-        """Encode new words by way of their runs of letters and of other characters."""
+        """Encode new words by way of their runs of letters and of other characters.
+
+        Words stay whole if they hold a capital whose small form has a mark of
+        its own, or a character that Python doesn't know.
+        """
+        whole = {c for c in set().union(*words) if c == "\u0130" or category(c) == "Cn"}
         runs = {w: _RUNS.findall(w) for w in words if not w.isalpha() and "'" not in w and (
-            w.isascii() or is_normalized("NFC", w) and not _unsafe().search(w))}
+            w.isascii() or is_normalized("NFC", w) and whole.isdisjoint(w))}
         self._encode(words.difference(runs).union(chain.from_iterable(runs.values())).difference(self))
         self.update((w, b"".join(map(self.__getitem__, parts))) for w, parts in runs.items())
 
@@ -151,20 +148,13 @@ class WordEncoder(dict):
         for word, coded in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
             self[word] = np.array(coded.ids, "<u4").tobytes()
 
-    def __missing__(self, word: str) -> None:
-        self.missed.append(word)
-
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, without special tokens."""
         if len(self) > CACHE_WORDS:
             self.clear()
-        self.missed = []
         split = [text.encode().lower().decode().replace("\n", " ").split(" ") for text in texts]
-        coded = [list(map(self.__getitem__, words)) for words in split]
-        late, self.missed = self.missed, []
-        self._add(set(late))
-        late = map(self.__getitem__, late)
-        return [b"".join([next(late) if ids is None else ids for ids in words]) for words in coded]
+        self._add(set().union(*split).difference(self))
+        return [b"".join(map(self.__getitem__, words)) for words in split]
 
 
 @lru_cache(2)
