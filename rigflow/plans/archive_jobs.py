@@ -5,16 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigflow.operators import label_files
+from rigflow.operators import consolidation, label_files
 from rigflow.operators import models as mdl
 from rigflow.operators import reports as rep
 from rigflow.operators.labels import rejected_flow_labels
 from rigflow.operators.ranking import global_row_number
 from rigflow.operators.signals import file_statuses
+from rigflow.plans import file_jobs
 from rigflow.plans.model_jobs import save_fits
+from rigflow.schemas import CHANNELS
 from rigflow.session import join_path, run_dir
 from rigflow.sources import feature_folders as ff
 from rigflow.sources import tables
+from rigflow.sources.campaign_dirs import write_label_file, write_sensor_dirs
 
 
 def import_label_files(spark: SparkSession, tables_dir: str, out=None) -> DataFrame:
@@ -52,6 +55,39 @@ def archive_training_run(spark: SparkSession, tables_dir: str, out=None) -> Data
     return global_row_number(wide, ["label", "experiment_id"], "x").select("x", "experiment_id", "label", *rep.CURVE_SERIES)
 
 
+def consolidate_archive(spark: SparkSession, tables_dir: str, out=None) -> DataFrame:
+    """Merge all run folders into one campaign, and extract the features from the merged folders.
+
+    Writes under ``out``: ``campaign``, with one file per experiment and channel
+    in its sensor directories and all labels in one CSV; the saves of
+    conflicting channels as ``quarantine``; and the three feature folders.  A
+    conflicting channel gets a blank file, so that the experiment's other
+    features can still be computed.  Returns the features of all experiments
+    with files in all channels, with the number of channels that were saved
+    several times and of those that conflict.
+    """
+    base = out or run_dir(spark, "consolidate_archive")
+    campaign = join_path(base, "campaign")
+    consolidation.distinct_saves(tables.archive_files(spark, tables_dir)).write.parquet(join_path(base, "saves"))
+    saves = spark.read.parquet(join_path(base, "saves"))
+    consolidation.judge_saves(saves).write.parquet(join_path(base, "channels"))
+    channels = spark.read.parquet(join_path(base, "channels"))
+    saves.join(channels.where("conflict"), consolidation.KEY).select(
+        *consolidation.KEY, "path", "body").write.parquet(join_path(base, "quarantine"))
+
+    kept = saves.join(channels.select(F.col("kept").alias("path"), "conflict"), "path")
+    write_sensor_dirs(
+        kept.withColumn("body", F.when(F.col("conflict") | (F.col("body") == ""), "\n").otherwise(F.col("body"))), campaign)
+    write_label_file(import_label_files(spark, tables_dir, join_path(base, "label_import")), campaign)
+
+    complete = channels.groupBy("experiment_id").agg(
+        F.count_if("resaved").cast("int").alias("n_resaved"), F.count_if("conflict").cast("int").alias("n_conflicts"),
+        F.count("*").alias("n")).where(F.col("n") == len(CHANNELS)).drop("n")
+    for job in (file_jobs.pressure_means, file_jobs.fft_magnitudes, file_jobs.phase_differences):
+        complete = complete.join(job(spark, campaign, join_path(base, job.__name__)), "experiment_id", "left")
+    return complete
+
+
 def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(feed, reason, day, n): unusable files and label rows by the UTC day on which they arrived."""
 

@@ -58,6 +58,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a URI with the scheme of its file system, which means the same on every machine."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return str(fs.makeQualified(hpath).toUri().toString())
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly inside ``path`` (empty if it does not exist)."""
     if not exists(spark, path):
@@ -86,6 +93,7 @@ __all__ = [
     "join_path",
     "table_path",
     "exists",
+    "qualified",
     "list_names",
     "write_text",
 ]
