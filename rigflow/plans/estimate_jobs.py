@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigflow.functions.tokens import is_finite
-from rigflow.operators import estimates, flow_meter
+from rigflow.operators import estimates, flow_meter, least_squares
 from rigflow.operators import features as feat
 from rigflow.operators import models as mdl
 from rigflow.operators import reports as rep
@@ -14,6 +14,8 @@ from rigflow.schemas import FEATURES
 from rigflow.session import join_path, run_dir
 from rigflow.sources import tables
 
+FLOW_MODEL = "least_squares"
+
 
 def _stored(df: DataFrame, base: str, name: str) -> DataFrame:
     df.write.parquet(join_path(base, name))
@@ -25,6 +27,18 @@ def _features(spark: SparkSession, tables_dir: str, base: str, require_all: bool
     return _stored(found.select("experiment_id", *FEATURES, "arrived_at"), base, "features")
 
 
+def save_flow_model(spark: SparkSession, tables_dir: str, path: str) -> None:
+    """Fit mass flow on the features of all labelled experiments by least squares, and save the model to ``path``."""
+    rows = mdl.training_table(tables.signal_files(spark, tables_dir), tables.flow_labels(spark, tables_dir))
+    usable = _stored(rows.where(is_finite(F.col("label"))), run_dir(spark, "save_flow_model"), "rows")
+    mdl.save_models(spark, {FLOW_MODEL: least_squares.fit(usable, F.array(*FEATURES))}, path)
+
+
+def load_flow_model(spark: SparkSession, path: str) -> least_squares.Fit | None:
+    """The model that ``save_flow_model`` has written; None if its fit was not unique."""
+    return mdl.load_models(spark, path)[FLOW_MODEL]
+
+
 def incomplete_flow_estimates(spark: SparkSession, tables_dir: str, out=None) -> DataFrame:
     """Flow of experiments that lost a channel, from models on the features they still have.
 

@@ -5,7 +5,8 @@ mean, DFT peak, the valid C-channel samples) are computed in the stream's
 stateless part; a stateful step keyed by experiment then keeps each
 experiment's channels until all four have arrived and emits the experiment
 exactly once.  When a channel gets several distinct files the earliest
-arrival wins, then the smallest path.
+arrival wins, then the smallest path.  A saved model can turn the features
+into an estimate of mass flow at once.
 
 The same stateful step can also take label rows: labels that arrive before
 their experiment is complete wait in the state; once the features exist, each
@@ -27,8 +28,9 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from rigflow.functions.spectral import fft_peak
 from rigflow.functions.stats import array_mean
+from rigflow.operators.least_squares import Fit
 from rigflow.operators.recordings import recording_files, with_signal
-from rigflow.schemas import C_CHANNELS, CHANNELS, PRESSURE_CHANNELS
+from rigflow.schemas import C_CHANNELS, CHANNELS, FEATURES, PRESSURE_CHANNELS
 
 EVENT_DDL = (
     "experiment_id bigint, kind string, channel_no int, path string, at_us bigint, "
@@ -39,8 +41,8 @@ STATE_DDL = (
     "x array<double>, y array<double>, done boolean, features array<double>, "
     "pending_label array<double>, pending_weight array<double>"
 )
-FEATURES_DDL = (
-    "experiment_id bigint, p1 double, p2 double, c1 double, c2 double, phase_difference double"
+COMPLETE_DDL = (
+    "experiment_id bigint, p1 double, p2 double, c1 double, c2 double, phase_difference double, complete_us bigint"
 )
 TRAINING_DDL = (
     "experiment_id bigint, label double, weight double, p1 double, p2 double, c1 double, "
@@ -156,7 +158,7 @@ def _state_function(emit_training_rows: bool):
             done = True
             x = y = None
             if not emit_training_rows:
-                out.append([experiment_id] + features)
+                out.append([experiment_id] + features + [max(at)])
         if emit_training_rows:
             if done:
                 if all(f is not None for f in features):
@@ -171,20 +173,36 @@ def _state_function(emit_training_rows: bool):
             if emit_training_rows:
                 cols = ["experiment_id", "label", "weight", "p1", "p2", "c1", "c2", "phase_difference"]
             else:
-                cols = ["experiment_id", "p1", "p2", "c1", "c2", "phase_difference"]
+                cols = ["experiment_id", "p1", "p2", "c1", "c2", "phase_difference", "complete_us"]
             yield pd.DataFrame(out, columns=cols)
 
     return fn
 
 
-def stream_file_features(files: DataFrame) -> DataFrame:
-    """Streaming (experiment_id, p1, p2, c1, c2, phase_difference), one row per complete experiment."""
+def _complete_experiments(files: DataFrame) -> DataFrame:
+    """Streaming features and the time in microseconds at which the experiment's last winning file arrived."""
     events = file_events(files)
     return events.groupBy("experiment_id").applyInPandasWithState(
-        _state_function(False), FEATURES_DDL, STATE_DDL, "append", GroupStateTimeout.NoTimeout
+        _state_function(False), COMPLETE_DDL, STATE_DDL, "append", GroupStateTimeout.NoTimeout
     )
 
 
+def stream_file_features(files: DataFrame) -> DataFrame:
+    """Streaming (experiment_id, p1, p2, c1, c2, phase_difference), one row per complete experiment."""
+    return _complete_experiments(files).drop("complete_us")
+
+
+def stream_flow_estimates(files: DataFrame, model: Fit | None) -> DataFrame:
+    """Streaming (experiment_id, complete_at, prediction), one row per complete experiment.
+
+    ``prediction`` is NULL if a feature is unknown or there is no ``model``.
+    """
+    features = F.array(*FEATURES)
+    prediction = model.predict(features) if model else F.lit(None).cast("double")
+    return _complete_experiments(files).select(
+        "experiment_id", F.timestamp_micros("complete_us").alias("complete_at"), prediction.alias("prediction"))
+
+
 def stream_training_rows(files: DataFrame, labels: DataFrame) -> DataFrame:
     """Streaming training rows: each label row joined with its experiment's five features."""
     events = file_events(files).unionByName(label_events(labels))
@@ -209,6 +227,7 @@ __all__ = [
     "file_events",
     "label_events",
     "stream_file_features",
+    "stream_flow_estimates",
     "stream_training_rows",
     "start_to_parquet",
 ]
