@@ -6,11 +6,14 @@ Applying a batch is an upsert: a batch's own winner per key competes with the
 stored row, and the later (arrived_at, path) wins.  Because the winner is a
 maximum, any batching of the same files yields the same table, and applying a
 batch twice changes nothing.
+
+The table is stored in ranges of experiments.  New files mostly belong to new
+experiments, so a batch touches few ranges, and only these are written anew.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rigflow.functions.tokens import parse_tokens, with_tokens
@@ -18,6 +21,9 @@ from rigflow.operators.recordings import recording_files
 
 KEY = ("experiment_id", "channel")
 TABLE_COLUMNS = ("experiment_id", "channel", "path", "arrived_at", "samples")
+TABLE_DDL = "experiment_id bigint, channel string, path string, arrived_at timestamp, samples array<double>"
+#: Experiments whose signals are stored together.
+RANGE_EXPERIMENTS = 10_000
 
 
 def _latest(df: DataFrame, payload) -> DataFrame:
@@ -29,6 +35,11 @@ def _latest(df: DataFrame, payload) -> DataFrame:
     return out.select(*KEY, "best.path", "best.arrived_at", *[f"best.{c}" for c in payload])
 
 
+def range_of(experiment_id: str) -> Column:
+    """Number of the range that stores an experiment."""
+    return F.expr(f"{experiment_id} div {RANGE_EXPERIMENTS}")
+
+
 def batch_winners(files: DataFrame) -> DataFrame:
     """The latest file per key within one batch of listed files, parsed into samples.
 

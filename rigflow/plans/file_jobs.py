@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rigflow.functions.paths import experiment_id_of
 from rigflow.operators import features as feat
 from rigflow.operators import merge
 from rigflow.operators import signals as sig
@@ -182,9 +183,9 @@ def merge_signal_files(spark: SparkSession, tables_dir: str, table=None, batch_d
     The table remembers every (path, arrived_at) it has applied, and a run
     applies all others, whenever they arrived and however earlier runs were
     batched.  New files are taken in batches of ``batch_days`` days of arrival.
-    Each batch is written as a new version under ``table``, followed by a commit
-    marker; a stopped job loses nothing and a repeated run changes nothing.
-    Returns the current table.
+    Each batch writes a new version of the ranges of experiments that it
+    touches, followed by a commit marker; a stopped job loses nothing and a
+    repeated run changes nothing.  Returns the current table.
     """
     root = table or run_dir(spark, "merge_signal_files")
     files = tables.signal_files(spark, tables_dir)
@@ -194,7 +195,16 @@ def merge_signal_files(spark: SparkSession, tables_dir: str, table=None, batch_d
     def version(n: int) -> str:
         return join_path(root, f"v={n:012d}")
 
-    current = spark.read.parquet(join_path(version(done[-1]), "table")) if done else None
+    def written(n: int) -> dict[str, str]:
+        """Folders of the ranges that version ``n`` has written."""
+        folder = join_path(version(n), "table")
+        return {name: join_path(folder, name) for name in list_names(spark, folder) if name.startswith("range=")}
+
+    def stored(folders) -> DataFrame:
+        reader = spark.read.schema(merge.TABLE_DDL)
+        return reader.parquet(*folders) if folders else spark.createDataFrame([], merge.TABLE_DDL)
+
+    current = {name: folder for n in done for name, folder in written(n).items()}
     new = files.select("path", "arrived_at").distinct()
     if done:
         applied = spark.read.parquet(*(join_path(version(n), "applied") for n in done))
@@ -202,21 +212,18 @@ def merge_signal_files(spark: SparkSession, tables_dir: str, table=None, batch_d
     period = F.floor(F.unix_seconds("arrived_at") / F.lit(batch_days * 86400)).cast("bigint")
     # Fixed before the first batch is applied: one row per new file, without its body.
     listing = join_path(run_dir(spark, "merge_listing"), "new")
-    new.withColumn("period", period).write.parquet(listing)
+    new.withColumns({"period": period, "experiment_id": experiment_id_of(F.col("path"))}).write.parquet(listing)
     new = spark.read.parquet(listing)
     spans = new.groupBy("period").agg(F.min("arrived_at").alias("a"), F.max("arrived_at").alias("b")).orderBy("period")
     for n, span in enumerate(spans.collect(), done[-1] + 1 if done else 0):
         batch = new.where(F.col("period") == span["period"]).drop("period")
         listed = files.where(F.col("arrived_at").between(span["a"], span["b"]))
         winners = merge.batch_winners(listed.join(batch, ["path", "arrived_at"], "left_semi"))
-        merge.upsert(current, winners).write.mode("overwrite").parquet(join_path(version(n), "table"))
-        batch.write.mode("overwrite").parquet(join_path(version(n), "applied"))
+        ranges = batch.select(merge.range_of("experiment_id").alias("range")).distinct().collect()
+        before = [current[name] for name in (f"range={r['range']}" for r in ranges) if name in current]
+        merge.upsert(stored(before), winners).withColumn("range", merge.range_of("experiment_id")).hint(
+            "rebalance", "range").write.mode("overwrite").partitionBy("range").parquet(join_path(version(n), "table"))
+        batch.drop("experiment_id").write.mode("overwrite").parquet(join_path(version(n), "applied"))
         write_text(spark, join_path(commits, f"{n:012d}"), version(n))
-        current = spark.read.parquet(join_path(version(n), "table"))
-    if current is None:
-        return spark.createDataFrame(
-            [],
-            "experiment_id bigint, channel string, path string, arrived_at timestamp, "
-            "samples array<double>",
-        )
-    return current
+        current |= written(n)
+    return stored(list(current.values()))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -168,6 +169,25 @@ def test_merge_job_applies_files_that_arrive_in_a_finished_period(spark, data_di
         assert sorted(map(tuple, again.select(*cols).collect())) == full
 
 
+def test_merge_job_writes_only_the_ranges_that_a_batch_touches(spark, scratch):
+    # made-up files of experiments in three ranges; the second delivery replaces one channel and brings a note
+    def deliver(folder, rows):
+        spark.createDataFrame(rows, "path string, body string, arrived_at string").selectExpr(
+            "path", "body", "cast(length(body) as bigint) size_bytes", "cast(arrived_at as timestamp) arrived_at"
+        ).write.parquet(f"{scratch}/{folder}/signal_files.parquet")
+
+    first = [(f"/a/Sensor1/row{k}.csv", f"{k},1", "2026-01-05") for k in (7, 12_345, 99_000)]
+    later = [("/b/Sensor1/row12345.csv", "5", "2026-03-01"), ("/b/Sensor1/notes.txt", "x", "2026-03-01")]
+    deliver("one", first)
+    deliver("two", first + later)
+    table = f"{scratch}/signals"
+    assert file_jobs.merge_signal_files(spark, f"{scratch}/one", table=table).count() == 3
+    got = file_jobs.merge_signal_files(spark, f"{scratch}/two", table=table)
+    assert sorted((r.experiment_id, r.samples) for r in got.collect()) == [(7, [7.0, 1.0]), (12_345, [5.0]), (99_000, [99_000.0, 1.0])]
+    written = [sorted(p.name for p in v.glob("table/range=*")) for v in sorted(Path(table).glob("v=*"))]
+    assert written == [["range=0", "range=1", "range=9"], ["range=1"]]
+
+
 def test_logger_streams_keep_late_rows_and_drop_late_repeats(spark, scratch):
     # made-up feed: the third file brings a row that is days late and repeats of both earlier files
     one, late, two = (1, "Sensor1", 0, 1.0, "2026-02-09 00:00:00"), (1, "Sensor1", 1, 4.0, "2026-02-02 00:00:00"), (
