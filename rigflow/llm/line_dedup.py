@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rigflow.llm.storage import saved
+from rigflow.llm.storage import held, released, saved, small_side
 from rigflow.llm.words import small_batches, with_text_columns
 
 MIN_CODE_POINTS = 40
@@ -95,7 +95,8 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     Lines are compared without white space at their ends and with A-Z in lower
     case.  The document with the largest doc_id keeps its copies.  ``text``
     becomes the other lines in their order; ``n_lines`` counts the lines before
-    and ``n_dropped`` the dropped ones.  All other columns stay.  A null text
+    and ``n_dropped`` the dropped ones.  All other columns stay; input columns with
+    these two names are replaced.  A null text
     is one empty line and becomes an empty text.  Documents without a doc_id
     count as holders of a line but keep all of theirs; rows that repeat a
     doc_id count once each.
@@ -118,9 +119,9 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     lines = saved(documents.select("doc_id", "text").mapInArrow(suspects, f"doc_id {id_type}, line_key binary"), "lines")
-    shared = lines.groupBy("line_key").agg(F.count("*").alias("holders"), F.max("doc_id").alias("last")).where(
-        F.col("holders") >= MIN_DOCUMENTS)
-    drops = lines.join(shared, "line_key").where("doc_id <> last").groupBy("doc_id").agg(
+    shared = saved(lines.groupBy("line_key").agg(F.count("*").alias("holders"), F.max("doc_id").alias("last")).where(
+        F.col("holders") >= MIN_DOCUMENTS), "shared-lines")
+    drops = lines.join(small_side(shared), "line_key").where("doc_id <> last").groupBy("doc_id").agg(
         F.collect_set("line_key").alias("dropped_keys"))
 
     def cut(batch: pa.RecordBatch) -> dict[str, pa.Array]:
@@ -138,9 +139,11 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
         return {"text": pa.array(texts, pa.binary()).cast(pa.string()), "n_lines": pa.array(totals, pa.int64()),
                 "n_dropped": pa.array(dropped, pa.int64())}
 
-    own = [c for c in documents.columns if c != "dropped_keys"]
-    joined = documents.select(*own).join(drops, "doc_id", "left")
-    return with_text_columns(joined, cut, text="string", n_lines="bigint", n_dropped="bigint").drop("dropped_keys")
+    used, added = ["doc_id", "text"], ["n_lines", "n_dropped"]
+    columns = [c for c in documents.columns if c not in added]
+    joined = held(documents.select(*columns), used).join(drops, "doc_id", "left")
+    return with_text_columns(joined, cut, text="string", n_lines="bigint", n_dropped="bigint").select(
+        *released(columns, used), *added)
 
 
 __all__ = ["drop_repeated_lines"]

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rigflow.llm.storage import saved
+from rigflow.llm.storage import held, released, saved
 
 #: Largest distance of a cut from its ideal place, as a share of a shard's bytes.
 TOLERANCE = 0.005
@@ -73,7 +73,9 @@ def shard_by_bytes(documents: DataFrame, shards: int) -> DataFrame:
     where that is larger.  All other columns stay; input columns with these
     names are replaced.  Repeated rows stay, each with its own slot.
     """
-    sized = saved(documents.drop("size", "shard", "slot").withColumns({
+    used = ["doc_id", "text"]
+    columns = [c for c in documents.columns if c not in ("size", "shard", "slot")]
+    sized = saved(held(documents.select(*columns), used).withColumns({
         "size": F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + 1,
         "sort_key": _sort_key("text", "doc_id")}), "sized")
     keys = sized.selectExpr("sort_key key", "size")
@@ -93,7 +95,7 @@ def shard_by_bytes(documents: DataFrame, shards: int) -> DataFrame:
     within = Window.partitionBy("shard", "part").orderBy("sort_key")
     return placed(sized, "sort_key").join(offsets, ["shard", "part"]).withColumn(
         "slot", F.col("offset") + F.row_number().over(within) - 1
-    ).select(*(c for c in sized.columns if c != "sort_key"), "shard", "slot")
+    ).select(*released(columns, used), "size", "shard", "slot")
 
 
 __all__ = ["find_cuts", "shard_by_bytes"]

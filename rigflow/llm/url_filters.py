@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rigflow.llm.storage import saved
+from rigflow.llm.storage import held, released, saved, small_side
 
 #: Share of a host's rank that its links pass on.
 DAMPING = 0.85
@@ -21,6 +21,8 @@ DAMPING = 0.85
 SETTLED = 0.001
 #: A host is blocked if its distrust exceeds its trust by this; a host all of whose pages rules block has 1.
 BLOCK_AT = 0.5
+#: Tables of hosts travel to the pages up to this many rows; beyond that both sides are shuffled.
+SENT_HOSTS = 100_000
 #: Shared by all links in a page's markup.
 LINK = r"""(?i)href\s*=\s*["']?([^"'\s>]+)"""
 
@@ -86,10 +88,11 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
         [(rule.partition("/")[0], "/" + rule.partition("/")[2], rule, verdict) for verdict, rule in rules],
         "domain string, start string, rule string, verdict string")
     own = ["host", "path", "rule", "verdict", "trust", "distrust"]
-    located = pages.drop(*own).withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
+    used, columns = ["url", "html"], [c for c in pages.columns if c not in own]
+    located = held(pages.select(*columns), used).withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
     hosts = saved(located.groupBy("host").count(), "hosts")
-    by_host = _rules_by_host(hosts.where("host <> ''"), table)
-    ruled = located.join(by_host, "host", "left").withColumn(
+    by_host = saved(_rules_by_host(hosts.where("host <> ''"), table), "rules-by-host")
+    ruled = located.join(small_side(by_host, SENT_HOSTS), "host", "left").withColumn(
         "fit", F.get(F.filter("rules", lambda r: F.startswith(F.col("path"), r["start"])), F.lit(0))).drop("rules")
 
     kinds = saved(ruled.where("fit is not null").groupBy("host", F.col("fit.verdict").alias("verdict")).agg(
@@ -102,14 +105,15 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
         ).where("a <> b and a <> '' and b <> ''").groupBy("a", "b").agg(F.count("*").alias("n")), "links")
     trust = _spread(shares.where("verdict = 'allow'").select("host", "rank"), _shares(links))
     distrust = _spread(shares.where("verdict = 'block'").select("host", "rank"), _shares(links.selectExpr("b a", "a b", "n")))
-    ranks = trust.withColumnRenamed("rank", "trust").join(distrust.withColumnRenamed("rank", "distrust"), "host", "full")
+    ranks = saved(
+        trust.withColumnRenamed("rank", "trust").join(distrust.withColumnRenamed("rank", "distrust"), "host", "full"), "host-ranks")
     return (
-        ruled.join(ranks, "host", "left")
+        ruled.join(small_side(ranks, SENT_HOSTS), "host", "left")
         .withColumns({c: F.coalesce(c, F.lit(0.0)) for c in ("trust", "distrust")})
         .withColumn("rule", F.col("fit.rule"))
         .withColumn("verdict", F.coalesce("fit.verdict", F.when(
             F.col("distrust") - F.col("trust") >= BLOCK_AT, "block").otherwise("allow")))
-        .select(*located.columns, *own[2:])
+        .select(*released(columns, used), *own)
     )
 
 
