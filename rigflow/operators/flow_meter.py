@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rigflow.functions.stats import correlation, phase_from_correlation
 from rigflow.functions.tokens import is_finite
 from rigflow.operators import least_squares
-from rigflow.operators.sample_log import WINDOW, c_channel_positions
+from rigflow.operators.sample_log import WINDOW, c_channel_positions, deal
 from rigflow.schemas import C_CHANNELS
 
 #: Windows whose running total one task sums.
@@ -33,7 +33,7 @@ def window_flows(log: DataFrame, line: least_squares.Fit | None, window: int = W
     Positions with a missing, ambiguous or non-finite value are left out.
     """
     index = F.floor(F.col("sample_idx") / window).cast("bigint")
-    rows = log.where(F.col("channel").isin(*C_CHANNELS)).withColumn("window_idx", index).repartition("experiment_id", "window_idx")
+    rows = deal(log.where(F.col("channel").isin(*C_CHANNELS)).withColumn("window_idx", index), "experiment_id", "window_idx")
     usable = is_finite(F.col("x")) & is_finite(F.col("y"))
     windows = c_channel_positions(rows, "window_idx").groupBy("experiment_id", "window_idx").agg(
         F.collect_list(F.when(usable, F.struct("x", "y"))).alias("pairs"), F.min("logged_at").alias("started_at"))

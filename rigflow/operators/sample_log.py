@@ -25,6 +25,8 @@ from rigflow.schemas import C_CHANNELS
 KEY = ("experiment_id", "channel")
 BLOCK = 4096
 WINDOW = 1000
+#: Logged rows that a task groups, about.
+TASK_ROWS = 500_000
 
 S3, S4 = C_CHANNELS
 
@@ -33,6 +35,16 @@ def _block(idx: Column, size: int = BLOCK) -> Column:
     return F.floor(idx / F.lit(size)).cast("bigint")
 
 
+def deal(log: DataFrame, *keys: str) -> DataFrame:
+    """The rows of ``log`` dealt to tasks by ``keys``, about ``TASK_ROWS`` to each, however long the log is.
+
+    Exchanged log rows compress so well that partitions sized by their bytes
+    would hold many millions of them, all of which a grouping keeps in memory.
+    """
+    tasks = max(log.sparkSession.sparkContext.defaultParallelism, -(-log.count() // TASK_ROWS))
+    return log.repartition(tasks, *keys)
+
+
 def positions(log: DataFrame, *within: str) -> DataFrame:
     """One row per (experiment_id, channel, sample_idx) with the position's value.
 
@@ -67,7 +79,7 @@ def signal_blocks(log: DataFrame, block: int = BLOCK) -> DataFrame:
     A piece covers ``block`` consecutive positions, so none has more elements.
     The rows of a piece are exchanged once, however long its recording is.
     """
-    rows = log.withColumn("block", _block(F.col("sample_idx"), block)).repartition(*KEY, "block")
+    rows = deal(log.withColumn("block", _block(F.col("sample_idx"), block)), *KEY, "block")
     items = F.array_sort(F.collect_list(F.struct("sample_idx", "value")))
     return positions(rows, "block").groupBy(*KEY, "block").agg(
         F.min("sample_idx").alias("first_idx"),
@@ -162,7 +174,7 @@ def log_phase_timeline(log: DataFrame, window: int = WINDOW) -> DataFrame:
     The phase is the arccosine of the correlation of the window's pairs; NULL
     if a paired value is missing, not finite or ambiguous, or a side is constant.
     """
-    rows = log.withColumn("window_idx", _block(F.col("sample_idx"), window)).repartition("experiment_id", "window_idx")
+    rows = deal(log.withColumn("window_idx", _block(F.col("sample_idx"), window)), "experiment_id", "window_idx")
     pairs = c_channel_positions(rows, "window_idx").where("has_x and has_y")
     windows = pairs.groupBy("experiment_id", "window_idx").agg(
         F.count("*").alias("n"),

@@ -67,6 +67,15 @@ def test_signal_blocks_and_phase_timeline(spark, data_dir):
         assert got[key].phase_difference == (want if want is None else pytest.approx(want, abs=1e-7))
 
 
+def test_tasks_group_a_bounded_number_of_logged_rows(spark, monkeypatch):
+    monkeypatch.setattr(slog, "TASK_ROWS", 5000, raising=False)
+    log = spark.range(200_000).selectExpr(
+        "id % 10 experiment_id", "concat('Sensor', id % 2 + 3) channel", "id div 10 sample_idx", "cast(id as double) value",
+        "timestamp'2024-01-01' logged_at")  # a made-up log
+    blocks = slog.signal_blocks(log, 100).groupBy(F.spark_partition_id()).agg(F.sum(F.size("samples")).alias("n")).collect()
+    assert sum(r.n for r in blocks) == 200_000 and max(r.n for r in blocks) < 3 * 5000
+
+
 def test_covariance_groups_the_log_by_position(spark, data_dir):
     d = f"{data_dir}/sf0.01"
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
