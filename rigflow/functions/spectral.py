@@ -17,10 +17,12 @@ import functools
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.feature import DCT
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 
 @functools.lru_cache(maxsize=None)
@@ -65,6 +67,21 @@ def fft_spectrum(samples: Column) -> Column:
     return _fft_spectrum_udf()(samples)
 
 
+def fft_spectra(signals: DataFrame, *keys: str) -> DataFrame:
+    """The ``keys`` and ``magnitudes`` (all N DFT bins) of valid signals in ``samples``.
+
+    The keys tell the signals apart.  Each signal goes to Python by itself: a batch of
+    thousands of signals and as many spectra would fill the memory of the workers.
+    """
+
+    def spectrum(table: pa.Table) -> pa.Table:
+        bins = [np.abs(np.fft.fft(s.values.to_numpy(zero_copy_only=False))) for s in table["samples"]]
+        return table.select(list(keys)).append_column("magnitudes", pa.array(bins, pa.list_(pa.float64())))
+
+    schema = StructType([*(signals.schema[k] for k in keys), StructField("magnitudes", ArrayType(DoubleType()))])
+    return signals.select(*keys, "samples").groupBy(*keys).applyInArrow(spectrum, schema)
+
+
 def with_dct(df: DataFrame, samples_col: str, out_col: str, valid: Column) -> DataFrame:
     """Add the orthonormal DCT-II coefficients of ``samples_col`` as ``out_col``.
 

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rigflow.functions import spectral
 from rigflow.functions.paths import channel_of, experiment_id_of, is_recording
-from rigflow.functions.spectral import fft_spectrum, with_dct
 from rigflow.functions.stats import acos_in_domain, aligned_covariance
 from rigflow.functions.tokens import count_bad, is_valid_signal, parse_tokens, with_tokens
 from rigflow.operators.recordings import (
@@ -232,12 +232,11 @@ def covariance_phases(files: DataFrame, labels: DataFrame) -> DataFrame:
 
 def fft_spectra(files: DataFrame) -> DataFrame:
     """(experiment_id, channel, magnitudes): DFT magnitudes of every valid signal."""
-    sig = signals_table(files).where(F.col("valid"))
-    return sig.select("experiment_id", "channel", fft_spectrum(F.col("samples")).alias("magnitudes"))
+    return spectral.fft_spectra(signals_table(files).where(F.col("valid")), "experiment_id", "channel")
 
 
 def dct_spectra(files: DataFrame) -> DataFrame:
     """(experiment_id, channel, coefficients): orthonormal DCT-II of every valid signal."""
     sig = signals_table(files).where(F.col("valid"))
-    out = with_dct(sig, "samples", "coefficients", F.col("valid"))
+    out = spectral.with_dct(sig, "samples", "coefficients", F.col("valid"))
     return out.select("experiment_id", "channel", "coefficients")

@@ -17,6 +17,7 @@ from rigflow.functions.stats import (
     phase_from_correlation,
 )
 from rigflow.functions.tokens import body_tokens, is_valid_signal, parse_body
+from rigflow.operators.signals import fft_spectra
 
 
 def one_col(spark, values, ddl):
@@ -196,3 +197,16 @@ def test_phase_laws(spark, shift):
     assert math.isclose(phases[0], phases[1], abs_tol=1e-12)
     assert math.isclose(phases[0], phases[2], abs_tol=1e-9)
     assert 0.0 <= phases[0] <= math.pi
+
+
+def test_spectra_take_signals_one_by_one(spark):
+    signals = {k: np.random.default_rng(k).normal(size=k) for k in range(1, 40)}
+    df = spark.createDataFrame([(k, x.tolist()) for k, x in signals.items()], "id bigint, samples array<double>")
+    files = df.selectExpr("concat('/Sensor3/row', id, '.csv') path", "array_join(samples, ',') body", "timestamp'2024-01-01' arrived_at")
+    spectra = fft_spectra(files)
+    got = {r.experiment_id: r.magnitudes for r in spectra.collect()}
+    assert set(got) == set(signals)
+    for k, x in signals.items():
+        np.testing.assert_allclose(got[k], np.abs(np.fft.fft(x)), atol=1e-9)
+    # a column function would get thousands of signals in one batch
+    assert "ArrowEvalPython" not in spectra._jdf.queryExecution().executedPlan().toString()
