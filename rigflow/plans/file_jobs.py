@@ -18,6 +18,7 @@ from rigflow.functions.paths import experiment_id_of
 from rigflow.operators import features as feat
 from rigflow.operators import merge
 from rigflow.operators import signals as sig
+from rigflow.schemas import C_CHANNELS, PRESSURE_CHANNELS
 from rigflow.session import exists, join_path, list_names, run_dir, write_text
 from rigflow.sources import feature_folders as ff
 from rigflow.sources import tables
@@ -32,28 +33,28 @@ def _out(spark: SparkSession, out, job: str) -> str:
 def pressure_means(spark: SparkSession, tables_dir: str, out=None, mode=None) -> DataFrame:
     """Mean of Sensor1 and Sensor2 per experiment, written as a CSV folder (index,p1,p2)."""
     path = _out(spark, out, "pressure_means")
-    ff.write_pressure_folder(feat.pressure_means(tables.signal_files(spark, tables_dir)), path, mode)
+    ff.write_pressure_folder(feat.pressure_means(tables.signal_files(spark, tables_dir, PRESSURE_CHANNELS)), path, mode)
     return ff.read_pressure_folder(spark, path)
 
 
 def fft_magnitudes(spark: SparkSession, tables_dir: str, out=None, mode=None) -> DataFrame:
     """Peak DFT magnitude of Sensor3 and Sensor4, written headerless as key,c1,key,c2."""
     path = _out(spark, out, "fft_magnitudes")
-    ff.write_magnitude_folder(feat.fft_magnitudes(tables.signal_files(spark, tables_dir)), path, mode)
+    ff.write_magnitude_folder(feat.fft_magnitudes(tables.signal_files(spark, tables_dir, C_CHANNELS)), path, mode)
     return ff.read_magnitude_folder(spark, path)
 
 
 def phase_differences(spark: SparkSession, tables_dir: str, out=None, mode=None) -> DataFrame:
     """Arccosine of the C-channel correlation, written headerless as key,phase_difference."""
     path = _out(spark, out, "phase_differences")
-    ff.write_phase_folder(feat.phase_differences(tables.signal_files(spark, tables_dir)), path, mode)
+    ff.write_phase_folder(feat.phase_differences(tables.signal_files(spark, tables_dir, C_CHANNELS)), path, mode)
     return ff.read_phase_folder(spark, path)
 
 
 def dct_magnitudes(spark: SparkSession, tables_dir: str, out=None, mode=None) -> DataFrame:
     """Largest signed DCT-II coefficient of Sensor3 and Sensor4, written headerless as key,c1,c2."""
     path = _out(spark, out, "dct_magnitudes")
-    ff.write_dct_folder(feat.dct_magnitudes(tables.signal_files(spark, tables_dir)), path, mode)
+    ff.write_dct_folder(feat.dct_magnitudes(tables.signal_files(spark, tables_dir, C_CHANNELS)), path, mode)
     return ff.read_dct_folder(spark, path)
 
 

@@ -8,6 +8,7 @@ either form.  Only the requested channel directories are listed.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,26 @@ from rigflow.schemas import CHANNELS
 from rigflow.session import join_path
 
 
+def _without_bytes(jvm, fs, folder) -> Iterator:
+    """Status of each entry of ``folder`` that is no file with content.
+
+    A local or mounted folder is looked through here; asking the JVM about every
+    single file takes most of the time of reading large folders.
+    """
+    uri = folder.toUri()
+    if uri.getScheme() == "file":
+        with os.scandir(uri.getPath()) as entries:
+            names = [e.name for e in entries if e.is_dir() or (e.is_file() and not e.stat().st_size)]
+        for name in names:
+            yield fs.getFileStatus(jvm.org.apache.hadoop.fs.Path("file", None, f"{uri.getPath()}/{name}"))
+        return
+    entries = fs.listStatusIterator(folder)
+    while entries.hasNext():
+        st = entries.next()
+        if not (st.getLen() and st.isFile()):
+            yield st
+
+
 def _empty_files(spark: SparkSession, pattern: str) -> Iterator[tuple[str, int]]:
     """(path, modification time in ms) of the zero-byte files that Spark's readers find and leave out."""
     jvm = spark.sparkContext._jvm
@@ -24,11 +45,7 @@ def _empty_files(spark: SparkSession, pattern: str) -> Iterator[tuple[str, int]]
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     folders = [st.getPath() for st in fs.globStatus(hpath) or []]
     while folders:
-        entries = fs.listStatusIterator(folders.pop())
-        while entries.hasNext():
-            st = entries.next()
-            if st.getLen() and st.isFile():
-                continue
+        for st in _without_bytes(jvm, fs, folders.pop()):
             name = st.getPath().getName()
             # like Spark: hidden files and unfinished copies are no data, and only key=value folders are entered
             if name.startswith(".") or (name.startswith("_") and "=" not in name) or name.endswith("._COPYING_"):

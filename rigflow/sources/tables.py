@@ -22,10 +22,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, columns=None) ->
     return df.select(*columns) if columns else df
 
 
-def signal_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Listed sensor files: path, body, size_bytes, arrived_at (copies included)."""
+def signal_files(spark: SparkSession, tables_dir: str, channels=CHANNELS) -> DataFrame:
+    """Listed sensor files: path, body, size_bytes, arrived_at (copies included).
+
+    Of raw folders, those of other than the wanted ``channels`` are not listed; a table holds all.
+    """
     if not exists(spark, table_path(tables_dir, "signal_files")):
-        return scan_sensor_dirs(spark, tables_dir, [c for c in CHANNELS if exists(spark, join_path(tables_dir, c))])
+        found = [c for c in CHANNELS if exists(spark, join_path(tables_dir, c))]
+        return scan_sensor_dirs(spark, tables_dir, [c for c in found if c in channels] or found)
     return read_table(spark, tables_dir, "signal_files", SIGNAL_FILES_COLUMNS)
 
 

@@ -50,3 +50,14 @@ def test_zero_byte_files_keep_their_experiment(spark, scratch):
     assert empty.path == full.path.replace("row1", "row2")
     got = {r["experiment_id"]: (r["p1"], r["p2"]) for r in feat.pressure_means(files).collect()}
     assert got == {1: (2.0, 5.0), 2: (None, None)}
+
+
+def test_listing_a_folder_does_not_ask_for_every_file(spark, scratch, monkeypatch):
+    for k in range(500):
+        write(scratch, f"Sensor1/row{k}.csv", "1,2" if k else "")  # made-up recordings
+    client = spark.sparkContext._gateway._gateway_client
+    send, sent = client.send_command, []
+    monkeypatch.setattr(client, "send_command", lambda *args, **options: sent.append(1) or send(*args, **options))
+    files = scan_sensor_dirs(spark, scratch, ["Sensor1"])
+    assert 0 < len(sent) < 500
+    assert files.count() == 500
