@@ -25,8 +25,9 @@ from rigflow.schemas import C_CHANNELS
 KEY = ("experiment_id", "channel")
 BLOCK = 4096
 WINDOW = 1000
-#: Logged rows that a task groups, about.
+#: Logged rows that a task groups, about, and the most of them in a long log.
 TASK_ROWS = 500_000
+MOST_TASK_ROWS = 2_000_000
 
 S3, S4 = C_CHANNELS
 
@@ -36,13 +37,20 @@ def _block(idx: Column, size: int = BLOCK) -> Column:
 
 
 def deal(log: DataFrame, *keys: str) -> DataFrame:
-    """The rows of ``log`` dealt to tasks by ``keys``, about ``TASK_ROWS`` to each, however long the log is.
+    """The rows of ``log`` dealt to tasks by ``keys``, about ``TASK_ROWS`` to each.
 
     Exchanged log rows compress so well that partitions sized by their bytes
     would hold many millions of them, all of which a grouping keeps in memory.
+    Up to ``spark.shuffle.sort.bypassMergeThreshold`` partitions, the rows go
+    straight to files; for more, the tasks that read the log first collect and
+    sort theirs in memory.  So a long log gets larger partitions before it gets
+    more than that, up to ``MOST_TASK_ROWS`` rows each.
     """
-    tasks = max(log.sparkSession.sparkContext.defaultParallelism, -(-log.count() // TASK_ROWS))
-    return log.repartition(tasks, *keys)
+    context = log.sparkSession.sparkContext
+    unsorted = int(context.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    rows = log.count()
+    tasks = min(-(-rows // TASK_ROWS), max(unsorted, -(-rows // MOST_TASK_ROWS)))
+    return log.repartition(max(context.defaultParallelism, tasks), *keys)
 
 
 def positions(log: DataFrame, *within: str) -> DataFrame:

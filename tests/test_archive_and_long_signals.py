@@ -76,6 +76,14 @@ def test_tasks_group_a_bounded_number_of_logged_rows(spark, monkeypatch):
     assert sum(r.n for r in blocks) == 200_000 and max(r.n for r in blocks) < 3 * 5000
 
 
+def test_a_long_log_is_dealt_without_sorting_it_first(spark, monkeypatch):
+    monkeypatch.setattr(slog, "TASK_ROWS", 500)
+    log = spark.range(200_000).withColumnRenamed("id", "sample_idx")
+    assert slog.deal(log, "sample_idx").rdd.getNumPartitions() == 200  # Spark sorts rows for more partitions than these
+    monkeypatch.setattr(slog, "MOST_TASK_ROWS", 800)
+    assert slog.deal(log, "sample_idx").rdd.getNumPartitions() == 250
+
+
 def test_covariance_groups_the_log_by_position(spark, data_dir):
     d = f"{data_dir}/sf0.01"
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
