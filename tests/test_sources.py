@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import math
 import os
 
@@ -55,6 +56,7 @@ def test_zero_byte_files_keep_their_experiment(spark, scratch):
 def test_listing_a_folder_does_not_ask_for_every_file(spark, scratch, monkeypatch):
     for k in range(500):
         write(scratch, f"Sensor1/row{k}.csv", "1,2" if k else "")  # made-up recordings
+    gc.collect()  # objects left by earlier work are released through the same client
     client = spark.sparkContext._gateway._gateway_client
     send, sent = client.send_command, []
     monkeypatch.setattr(client, "send_command", lambda *args, **options: sent.append(1) or send(*args, **options))
